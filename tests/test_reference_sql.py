@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import compare
-from tillroll.plans import cleaning, reports, warehouse
+from tillroll.plans import cleaning, forecast, reports, segmentation, warehouse
 
 CASES = {
     "map_null_tokens": (cleaning.map_null_tokens, cleaning.MAP_NULL_TOKENS_SQL),
@@ -32,6 +32,25 @@ CASES = {
     "country_share_of_leader": (reports.country_share_of_leader, reports.COUNTRY_SHARE_OF_LEADER_SQL),
     "ranked_products": (reports.ranked_products, reports.RANKED_PRODUCTS_SQL),
     "monthly_revenue_scaled": (reports.monthly_revenue_scaled, reports.MONTHLY_REVENUE_SCALED_SQL),
+    "rfm_metrics": (segmentation.rfm_metrics, segmentation.RFM_METRICS_SQL),
+    "rfm_scores": (segmentation.rfm_scores, segmentation.RFM_SCORES_SQL),
+    "standardized_rfm_features": (segmentation.standardized_rfm_features, segmentation.STANDARDIZED_RFM_FEATURES_SQL),
+    "label_clusters": (segmentation.label_clusters, segmentation.LABEL_CLUSTERS_SQL),
+    "segments_fixed_assignment": (segmentation.segments_fixed_assignment, segmentation.SEGMENTS_FIXED_ASSIGNMENT_SQL),
+    "rfm_score_distribution": (segmentation.rfm_score_distribution, segmentation.RFM_SCORE_DISTRIBUTION_SQL),
+    "segment_profile": (segmentation.segment_profile, segmentation.SEGMENT_PROFILE_SQL),
+    "segment_share": (segmentation.segment_share, segmentation.SEGMENT_SHARE_SQL),
+    "segment_revenue": (segmentation.segment_revenue, segmentation.SEGMENT_REVENUE_SQL),
+    "rfm_scatter": (segmentation.rfm_scatter, segmentation.RFM_SCATTER_SQL),
+    "customer_detail": (segmentation.customer_detail, segmentation.CUSTOMER_DETAIL_SQL),
+    "country_segment_revenue": (segmentation.country_segment_revenue, segmentation.COUNTRY_SEGMENT_REVENUE_SQL),
+    "segment_monthly_revenue": (segmentation.segment_monthly_revenue, segmentation.SEGMENT_MONTHLY_REVENUE_SQL),
+    "daily_revenue": (forecast.daily_revenue, forecast.DAILY_REVENUE_SQL),
+    "revenue_trend": (forecast.revenue_trend, forecast.REVENUE_TREND_SQL),
+    "revenue_forecast": (forecast.revenue_forecast, forecast.REVENUE_FORECAST_SQL),
+    "forecast_summary": (forecast.forecast_summary, forecast.FORECAST_SUMMARY_SQL),
+    "actual_vs_forecast": (forecast.actual_vs_forecast, forecast.ACTUAL_VS_FORECAST_SQL),
+    "downsampled_daily_revenue": (forecast.downsampled_daily_revenue, forecast.DOWNSAMPLED_DAILY_REVENUE_SQL),
 }
 
 

@@ -30,7 +30,14 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The star schema over the folder's invoice lines (lazy; nothing is stored)."""
+    """The stored star schema of the folder's invoice lines (loaded on first use)."""
+    from tillroll.plans.jobs import stored_warehouse
+
+    return stored_warehouse(spark, tables_dir)
+
+
+def inflight_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The star schema as one lazy plan over the raw lines, nothing stored."""
     return build_warehouse(clean_lines(spark, tables_dir))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import warehouse as ops
-from tillroll.plans.inputs import clean_lines, warehouse
+from tillroll.plans.inputs import warehouse
 from tillroll.plans.reference_sql import with_warehouse
 
 DIM_DATE_SQL = with_warehouse("SELECT * FROM dim_date")
@@ -25,15 +25,15 @@ WAREHOUSE_SUMMARY_SQL = with_warehouse(
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.dim_date(clean_lines(spark, tables_dir))
+    return warehouse(spark, tables_dir).dim_date
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.dim_customer(clean_lines(spark, tables_dir))
+    return warehouse(spark, tables_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.dim_product(clean_lines(spark, tables_dir))
+    return warehouse(spark, tables_dir).dim_product
 
 
 def fact_sales_line(spark: SparkSession, tables_dir: str) -> DataFrame:
