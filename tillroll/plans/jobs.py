@@ -105,3 +105,99 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = run_load(spark, lines, root)
     write_marker(spark, root, _MARKER, fingerprint)
     return summary
+
+
+def customer_segmentation(spark: SparkSession, tables_dir: str, n_clusters: int = 4) -> DataFrame:
+    """Segmentation job: RFM, scores, k-means and labels; stores mining_customer_segment.
+
+    Reads the stored warehouse, writes the scored segments (ten columns)
+    and the stored segment table (seven columns), and returns the former.
+    """
+    from tillroll.operators import segmentation as seg
+    from tillroll.session import shared_root
+
+    shared_root(spark)
+    root = ensure_loaded(spark, tables_dir)
+    wh = stored_tables(spark, root)
+    rfm = seg.rfm_metrics(wh).checkpoint(eager=True)
+    scores = seg.rfm_scores(rfm)
+    clusters = seg.kmeans_clusters(seg.standardize_features(rfm), n_clusters)
+    labelled = seg.label_clusters(scores.join(clusters, "customer_id"))
+    result = labelled.select(
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        "r_score",
+        "f_score",
+        "m_score",
+        "rfm_score",
+        "segment_label",
+        "cluster",
+    )
+    write_table(result, root, "segment_scores")
+    scored = read_table(spark, root, "segment_scores")
+    write_table(
+        scored.select(
+            "customer_id", "recency_days", "frequency", "monetary", "rfm_score", "segment_label", "cluster"
+        ),
+        root,
+        "mining_customer_segment",
+    )
+    return scored
+
+
+def revenue_forecast_job(spark: SparkSession, tables_dir: str, forecast_days: int = 30) -> DataFrame:
+    """Forecast job: stores mining_daily_revenue and mining_revenue_forecast, returns the summary."""
+    from tillroll.operators import forecast as fc
+
+    if forecast_days is None or int(forecast_days) < 1:
+        raise ValueError(f"forecast_days must be at least 1, got {forecast_days!r}")
+    root = ensure_loaded(spark, tables_dir)
+    wh = stored_tables(spark, root)
+    write_table(fc.daily_revenue(wh), root, "_daily_indexed")
+    daily = read_table(spark, root, "_daily_indexed")
+    write_table(daily.select("full_date", "daily_revenue"), root, "mining_daily_revenue")
+    write_table(fc.revenue_forecast(daily, forecast_days), root, "mining_revenue_forecast")
+    return fc.forecast_summary(daily, forecast_days)
+
+
+ROUNDTRIP_TABLES = (
+    "dim_date",
+    "dim_customer",
+    "dim_product",
+    "fact_sales_line",
+    "mining_daily_revenue",
+    "mining_revenue_forecast",
+)
+
+
+def warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each warehouse and forecast table twice under a fresh root and read it back.
+
+    ``same`` is true when the rows read back equal the written rows as a
+    multiset (both differences empty) with the same column names and types.
+    """
+    import uuid
+
+    from tillroll.operators import forecast as fc
+    from tillroll.session import shared_root
+
+    wh = stored_warehouse(spark, tables_dir)
+    daily = fc.daily_revenue(wh)
+    tables = {
+        **wh.tables(),
+        "mining_daily_revenue": daily.select("full_date", "daily_revenue"),
+        "mining_revenue_forecast": fc.revenue_forecast(daily, 30),
+    }
+    fresh = f"{shared_root(spark).rstrip('/')}/tillroll/roundtrip/{uuid.uuid4().hex}"
+    rows = []
+    for name in ROUNDTRIP_TABLES:
+        df = tables[name]
+        write_table(df, fresh, name)
+        write_table(df, fresh, name)
+        back = read_table(spark, fresh, name)
+        same_schema = [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+        same_rows = same_schema and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+        rows.append((name, int(back.count()), bool(same_rows)))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, same boolean")
