@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import compare
-from tillroll.plans import cleaning, forecast, reports, segmentation, warehouse
+from tillroll.plans import baskets, cleaning, forecast, reports, segmentation, streaming, warehouse
 
 CASES = {
     "map_null_tokens": (cleaning.map_null_tokens, cleaning.MAP_NULL_TOKENS_SQL),
@@ -51,6 +51,18 @@ CASES = {
     "forecast_summary": (forecast.forecast_summary, forecast.FORECAST_SUMMARY_SQL),
     "actual_vs_forecast": (forecast.actual_vs_forecast, forecast.ACTUAL_VS_FORECAST_SQL),
     "downsampled_daily_revenue": (forecast.downsampled_daily_revenue, forecast.DOWNSAMPLED_DAILY_REVENUE_SQL),
+    "basket_lines": (baskets.basket_lines, baskets.BASKET_LINES_SQL),
+    "top_basket_items": (baskets.top_basket_items, baskets.TOP_BASKET_ITEMS_SQL),
+    "build_baskets": (baskets.build_baskets, baskets.BUILD_BASKETS_SQL),
+    "sample_baskets": (baskets.sample_baskets, baskets.SAMPLE_BASKETS_SQL),
+    "stream_ingest_lines": (streaming.stream_ingest_lines, streaming.STREAM_INGEST_LINES_SQL),
+    "stream_hourly_country_revenue": (
+        streaming.stream_hourly_country_revenue,
+        streaming.STREAM_HOURLY_COUNTRY_REVENUE_SQL,
+    ),
+    "stream_daily_revenue": (streaming.stream_daily_revenue, streaming.STREAM_DAILY_REVENUE_SQL),
+    "stream_customer_activity": (streaming.stream_customer_activity, streaming.STREAM_CUSTOMER_ACTIVITY_SQL),
+    "stream_late_line_counts": (streaming.stream_late_line_counts, streaming.STREAM_LATE_LINE_COUNTS_SQL),
 }
 
 
