@@ -204,3 +204,30 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
             ),
         ).alias("date_range"),
     )
+
+
+def new_keyed_members(
+    clean: DataFrame,
+    existing: DataFrame | None,
+    key: str,
+    attribute: str,
+    key_name: str,
+    start_after: int,
+) -> DataFrame:
+    """Dimension rows for keys first seen in ``clean``: keys start_after+1.. in first-seen order.
+
+    Existing rows keep their key and attribute; comparison is exact and a
+    missing key value matches a missing one.
+    """
+    pairs = clean.groupBy(key, attribute).agg(F.min("line_id").alias("_first_line"))
+    firsts = pairs.groupBy(key).agg(
+        F.min("_first_line").alias("_first_line"),
+        F.min_by(attribute, "_first_line").alias(attribute),
+    )
+    if existing is not None:
+        known = existing.select(F.col(key).alias("_known"))
+        firsts = firsts.join(known, firsts[key].eqNullSafe(F.col("_known")), "left_anti")
+    keyed = with_positions(firsts, ["_first_line"], "_pos")
+    return keyed.select(
+        (F.col("_pos") + F.lit(int(start_after))).cast("bigint").alias(key_name), key, attribute
+    )

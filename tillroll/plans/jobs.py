@@ -201,3 +201,75 @@ def warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         same_rows = same_schema and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
         rows.append((name, int(back.count()), bool(same_rows)))
     return spark.createDataFrame(rows, "table_name string, rows bigint, same boolean")
+
+
+def _stored_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException:
+        return None
+
+
+def export_report_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every chart dataset of one reporting run; returns (dataset, rows) per dataset.
+
+    Reads the stored warehouse and the stored mining tables (running the
+    segmentation and forecast jobs first when their tables are missing).
+    Datasets: countries (top 10 by revenue), monthly trend, segment profile
+    (ordered by mean monetary, as the chart draws it), segment shares, top
+    15 descriptions, actual and forecast revenue, weekday-month heatmap and
+    the RFM scatter.
+    """
+    from tillroll.operators import forecast as fc
+    from tillroll.operators import reports as rp
+    from tillroll.operators import segmentation as seg
+
+    root = ensure_loaded(spark, tables_dir)
+    wh = stored_tables(spark, root)
+    segments = _stored_or_none(spark, root, "mining_customer_segment")
+    if segments is None:
+        customer_segmentation(spark, tables_dir)
+        segments = read_table(spark, root, "mining_customer_segment")
+    daily = _stored_or_none(spark, root, "mining_daily_revenue")
+    forecast = _stored_or_none(spark, root, "mining_revenue_forecast")
+    if daily is None or forecast is None:
+        revenue_forecast_job(spark, tables_dir)
+        daily = read_table(spark, root, "mining_daily_revenue")
+        forecast = read_table(spark, root, "mining_revenue_forecast")
+    datasets = {
+        "revenue_by_country": rp.revenue_by_country(wh, 10).select("country", "revenue"),
+        "monthly_revenue": rp.monthly_revenue(wh),
+        "segment_profile": seg.segment_profile(segments, "avg_monetary"),
+        "segment_share": seg.segment_share(segments),
+        "top_descriptions": rp.top_descriptions(wh, 15),
+        "actual_vs_forecast": fc.actual_vs_forecast(
+            daily.select("full_date", "daily_revenue"), forecast
+        ),
+        "weekday_month_heatmap": rp.weekday_month_heatmap(wh),
+        "rfm_scatter": seg.rfm_scatter(segments),
+    }
+    out = f"{root.rstrip('/')}/report_data"
+    counts = []
+    for name, df in datasets.items():
+        write_table(df, out, name)
+        counts.append((name, int(read_table(spark, out, name).count())))
+    return spark.createDataFrame(counts, "dataset string, rows bigint")
+
+
+def batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's batch: load, segment, mine basket rules, forecast, export report data.
+
+    Returns one row per step with the number of rows it produced.
+    """
+    from tillroll.plans.baskets import run_basket_rules
+
+    steps = []
+    summary = load_warehouse(spark, tables_dir)
+    steps.append(("load_warehouse", int(summary.first()["total_rows_loaded"])))
+    steps.append(("customer_segmentation", int(customer_segmentation(spark, tables_dir).count())))
+    steps.append(("basket_rules", int(run_basket_rules(spark, tables_dir).count())))
+    steps.append(("revenue_forecast", int(revenue_forecast_job(spark, tables_dir).count())))
+    steps.append(("export_report_data", int(export_report_data(spark, tables_dir).count())))
+    return spark.createDataFrame(steps, "step string, rows bigint")
