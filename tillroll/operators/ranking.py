@@ -63,7 +63,13 @@ def with_positions(
             step = len(sample) / buckets
             picked = {sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)}
             bounds = [_literal(b) for b in sorted(picked)]
-    bucket = _bucket_of(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
+    if not bounds:
+        # Everything fits one bucket (at most _ROWS_PER_BUCKET rows): number it directly.
+        out = df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        if total_col:
+            out = out.withColumn(total_col, F.lit(n).cast("bigint"))
+        return out
+    bucket = _bucket_of(key, bounds, 0, len(bounds))
     tagged = df.withColumn("_rank_bucket", bucket)
     sizes = tagged.groupBy("_rank_bucket").agg(F.count(F.lit(1)).alias("_rank_size"))
     # At most a few hundred rows, one per bucket: a global window here is tiny.

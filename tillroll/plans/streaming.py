@@ -52,6 +52,10 @@ _UTC_RECEIVED = "timezone('UTC', received_at)"
 
 STREAM_INGEST_LINES_SQL = with_checked("SELECT * FROM clean")
 
+STREAM_QUARANTINE_SQL = with_checked(
+    "SELECT line_id, source_file, file_line, reason FROM checked WHERE reason IS NOT NULL"
+)
+
 STREAM_HOURLY_COUNTRY_REVENUE_SQL = with_checked(
     f"""SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, country,
               CAST(sum(line_revenue) AS DECIMAL(38,4)) AS revenue, CAST(count(*) AS BIGINT) AS lines,
