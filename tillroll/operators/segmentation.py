@@ -132,7 +132,7 @@ def kmeans_model(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 3)
 
     tol=0 runs Lloyd's iterations until no centre moves, so every customer
     ends nearest to the mean of its own cluster.  Points are hashed by
-    customer and cached once for all starts.
+    customer and cached once for all starts; the caller unpersists them.
     """
     assembled = (
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
@@ -151,18 +151,30 @@ def kmeans_model(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 3)
 
 
 def kmeans_clusters(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 3) -> DataFrame:
-    """customer_id and cluster (0..k-1) of the best k-means fit."""
+    """customer_id and cluster (0..k-1) of the best k-means fit.
+
+    The assignment is checkpointed to the shared folder before the cached
+    points are released, so the result never depends on a cache.
+    """
+    from tillroll.session import shared_root
+
+    shared_root(scaled.sparkSession)
     model, assembled = kmeans_model(scaled, k, seed, starts)
-    return model.transform(assembled).select(
-        "customer_id", F.col("cluster").cast("int").alias("cluster")
-    )
+    try:
+        assigned = model.transform(assembled).select(
+            "customer_id", F.col("cluster").cast("int").alias("cluster")
+        )
+        return assigned.checkpoint(eager=True)
+    finally:
+        assembled.unpersist()
 
 
 def cluster_count_sweep(scaled: DataFrame, ks: Sequence[int] = (3, 4, 5, 6), seed: int = 42) -> DataFrame:
     """Fit quality per cluster count: inertia and the smallest and largest cluster."""
     rows = []
     for k in ks:
-        model, _ = kmeans_model(scaled, k, seed)
+        model, assembled = kmeans_model(scaled, k, seed)
+        assembled.unpersist()
         sizes = [s for s in model.summary.clusterSizes if s > 0]
         rows.append((int(k), float(model.summary.trainingCost), int(min(sizes)), int(max(sizes))))
     return scaled.sparkSession.createDataFrame(
