@@ -109,7 +109,7 @@ def test_hand_written_csv_end_to_end(spark):
     clean = clean_invoice_lines(raw)
     assert clean.count() == 8
     wh = build_warehouse(clean)
-    summary = load_summary(clean, wh).first()
+    summary = load_summary(wh).first()
     assert summary["total_revenue"] == Decimal("188.00")
     assert (summary["unique_customers"], summary["unique_products"], summary["unique_dates"]) == (4, 4, 4)
     products = {r["stock_code"]: (r["product_key"], r["description"]) for r in wh.dim_product.collect()}

@@ -112,97 +112,76 @@ def build_warehouse(clean: DataFrame) -> Warehouse:
     )
 
 
-def load_summary(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The load job's result row, computed in one pass over the clean lines.
+def _table_figures(warehouse: Warehouse, count_null_code: bool) -> DataFrame:
+    """One row: fact lines and revenue, dimension sizes, first and last sales date.
 
-    total_rows_loaded counts fact rows (= clean lines); unique_products
-    leaves out a missing stock code; date_range is 'first → last'.
+    The four tables are tagged and unioned into a single aggregation, so
+    each is scanned once and no join lines the figures up.
     """
-    figures = clean.agg(
-        F.count(F.lit(1)).alias("total_rows_loaded"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("stock_code").alias("unique_products"),
-        F.countDistinct(F.to_date("invoice_date")).alias("unique_dates"),
-        F.sum("line_revenue").alias("_revenue"),
-        F.min(F.to_date("invoice_date")).alias("_first"),
-        F.max(F.to_date("invoice_date")).alias("_last"),
+    nothing = F.lit(None)
+    products = warehouse.dim_product
+    if not count_null_code:
+        products = products.where(F.col("stock_code").isNotNull())
+
+    def tag(df: DataFrame, name: str, revenue: bool = False, dates: bool = False) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("_t"),
+            F.col("line_revenue") if revenue else nothing.cast("decimal(29,4)").alias("line_revenue"),
+            F.col("full_date") if dates else nothing.cast("date").alias("full_date"),
+        )
+
+    tagged = (
+        tag(warehouse.fact_sales_line, "fact", revenue=True)
+        .unionByName(tag(warehouse.dim_customer, "customer"))
+        .unionByName(tag(products, "product"))
+        .unionByName(tag(warehouse.dim_date, "date", dates=True))
     )
-    return figures.select(
-        F.col("total_rows_loaded").cast("bigint"),
-        F.col("unique_customers").cast("bigint"),
-        F.col("unique_products").cast("bigint"),
-        F.col("unique_dates").cast("bigint"),
-        F.coalesce(F.round("_revenue", 2), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
-        F.concat_ws(
-            " → ",
+    return tagged.agg(
+        F.count_if(F.col("_t") == "fact").cast("bigint").alias("lines"),
+        F.count_if(F.col("_t") == "customer").cast("bigint").alias("customers"),
+        F.count_if(F.col("_t") == "product").cast("bigint").alias("products"),
+        F.count_if(F.col("_t") == "date").cast("bigint").alias("dates"),
+        F.coalesce(F.round(F.sum("line_revenue"), 2), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.min("full_date").alias("_first"),
+        F.max("full_date").alias("_last"),
+    )
+
+
+def _date_range(separator: str):
+    return F.when(
+        F.col("_first").isNotNull(),
+        F.concat(
             F.date_format("_first", "yyyy-MM-dd"),
+            F.lit(separator),
             F.date_format("_last", "yyyy-MM-dd"),
-        ).alias("_range"),
-        F.col("_first"),
-    ).select(
-        "total_rows_loaded",
-        "unique_customers",
-        "unique_products",
-        "unique_dates",
-        "total_revenue",
-        F.when(F.col("_first").isNotNull(), F.col("_range")).alias("date_range"),
-    )
+        ),
+    ).alias("date_range")
 
 
-def warehouse_summary(warehouse: Warehouse) -> DataFrame:
-    """Headline figures of a loaded warehouse, as one row.
+def load_summary(warehouse: Warehouse) -> DataFrame:
+    """The load job's result row, read off the finished tables.
 
-    The four tables are tagged and unioned into a single aggregation, so
-    each is scanned once and no join is needed to line the figures up.
+    Distinct counts are dimension sizes (a missing stock code is not a
+    product here), so nothing is counted distinct over the lines.
     """
-    nothing = F.lit(None)
-    tagged = (
-        warehouse.fact_sales_line.select(
-            F.lit("fact").alias("_t"), "line_revenue", nothing.cast("date").alias("full_date")
-        )
-        .unionByName(
-            warehouse.dim_customer.select(
-                F.lit("customer").alias("_t"),
-                nothing.cast("decimal(29,4)").alias("line_revenue"),
-                nothing.cast("date").alias("full_date"),
-            )
-        )
-        .unionByName(
-            warehouse.dim_product.select(
-                F.lit("product").alias("_t"),
-                nothing.cast("decimal(29,4)").alias("line_revenue"),
-                nothing.cast("date").alias("full_date"),
-            )
-        )
-        .unionByName(
-            warehouse.dim_date.select(
-                F.lit("date").alias("_t"),
-                nothing.cast("decimal(29,4)").alias("line_revenue"),
-                "full_date",
-            )
-        )
+    return _table_figures(warehouse, count_null_code=False).select(
+        F.col("lines").alias("total_rows_loaded"),
+        F.col("customers").alias("unique_customers"),
+        F.col("products").alias("unique_products"),
+        F.col("dates").alias("unique_dates"),
+        F.col("revenue").alias("total_revenue"),
+        _date_range(" → "),
     )
-    figures = tagged.agg(
-        F.count_if(F.col("_t") == "fact").alias("fact_lines"),
-        F.count_if(F.col("_t") == "customer").alias("customers"),
-        F.count_if(F.col("_t") == "product").alias("products"),
-        F.sum("line_revenue").alias("_revenue"),
-        F.min("full_date").alias("_first"),
-        F.max("full_date").alias("_last"),
-    )
-    return figures.select(
-        F.col("fact_lines").cast("bigint"),
-        F.col("customers").cast("bigint"),
-        F.col("products").cast("bigint"),
-        F.coalesce(F.round("_revenue", 2), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"),
-        F.when(
-            F.col("_first").isNotNull(),
-            F.concat(
-                F.date_format("_first", "yyyy-MM-dd"),
-                F.lit(" to "),
-                F.date_format("_last", "yyyy-MM-dd"),
-            ),
-        ).alias("date_range"),
+
+
+def warehouse_summary(warehouse: Warehouse) -> DataFrame:
+    """Headline figures of a loaded warehouse (a missing-code product row counts)."""
+    return _table_figures(warehouse, count_null_code=True).select(
+        F.col("lines").alias("fact_lines"),
+        "customers",
+        "products",
+        F.col("revenue").alias("total_revenue"),
+        _date_range(" to "),
     )
 
 

@@ -23,6 +23,7 @@ from tillroll.operators.warehouse import (
     fact_sales_line,
     load_summary,
 )
+from tillroll.plans.reference_sql import with_warehouse
 from tillroll.session import ensure_utc, job_root
 from tillroll.sources.invoice_lines import read_invoice_lines
 from tillroll.sources.tables import (
@@ -35,6 +36,17 @@ from tillroll.sources.tables import (
 
 _MARKER = "_loaded_from"
 
+LOAD_WAREHOUSE_SQL = with_warehouse(
+    """SELECT (SELECT count(*) FROM fact_sales_line) AS total_rows_loaded,
+              (SELECT count(*) FROM dim_customer) AS unique_customers,
+              (SELECT count(*) FROM dim_product WHERE stock_code IS NOT NULL) AS unique_products,
+              (SELECT count(*) FROM dim_date) AS unique_dates,
+              CAST(COALESCE((SELECT round(sum(line_revenue), 2) FROM fact_sales_line), 0) AS DECIMAL(38,2))
+                AS total_revenue,
+              (SELECT strftime(min(full_date), '%Y-%m-%d') || ' \u2192 ' || strftime(max(full_date), '%Y-%m-%d')
+                 FROM dim_date) AS date_range"""
+)
+
 
 def _lines_path(tables_dir: str) -> str:
     from tillroll.plans.inputs import table_path
@@ -62,8 +74,7 @@ def run_load(spark: SparkSession, lines_path: str, root: str) -> DataFrame:
     customers = read_table(spark, root, "dim_customer")
     products = read_table(spark, root, "dim_product")
     write_table(fact_sales_line(clean, customers, products), root, "fact_sales_line")
-    wh = stored_tables(spark, root)
-    write_table(load_summary(clean, wh), root, "load_summary")
+    write_table(load_summary(stored_tables(spark, root)), root, "load_summary")
     return read_table(spark, root, "load_summary")
 
 

@@ -25,18 +25,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Digest of the files under ``path`` (name, size, modification time).
 
-    Only the file listing is read, never the contents, so it costs the same
-    at any data size.
+    Only the file listing is read, never the contents, and it is folded on
+    the executors into one row (count, total size, newest time and an
+    order-free XOR of per-file hashes), so no listing reaches the driver.
     """
-    listing = (
+    from pyspark.sql import functions as F
+
+    row = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(path)
         .select("path", "length", "modificationTime")
-        .collect()
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum(F.col("length").cast("decimal(38,0)")).alias("bytes"),
+            F.max("modificationTime").alias("newest"),
+            F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mix"),
+        )
+        .first()
     )
-    parts = sorted(f"{r['path']}|{r['length']}|{r['modificationTime']}" for r in listing)
-    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
+    text = f"{path}|{row['files']}|{row['bytes']}|{row['newest']}|{row['mix']}"
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
 def write_marker(spark: SparkSession, root: str, name: str, value: str) -> None:
