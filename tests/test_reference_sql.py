@@ -73,8 +73,30 @@ def test_matches_reference_sql(spark, sf_medium, name):
     compare(query(spark, sf_medium), sql, sf_medium)
 
 
-@pytest.mark.parametrize("name", ["clean_invoice_lines", "quarantine_invalid_lines", "dim_customer", "fact_sales_line"])
+ODD_CASES = [
+    "clean_invoice_lines",
+    "quarantine_invalid_lines",
+    "rejected_line_counts",
+    "dim_customer",
+    "dim_product",
+    "fact_sales_line",
+    "load_warehouse",
+    "revenue_by_country",
+    "top_products_by_country",
+    "weekday_month_heatmap",
+    "rfm_scores",
+    "customer_detail",
+    "segment_monthly_revenue",
+    "forecast_summary",
+    "sample_baskets",
+    "stream_hourly_country_revenue",
+    "stream_late_line_counts",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, name):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
     import os
 
     from tests.conftest import data_root
