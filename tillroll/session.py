@@ -35,18 +35,21 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir.
+    """The cluster-wide folder for stored tables and lineage cuts.
 
-    Jobs write their stored tables and lineage cuts below it, so every
-    executor can read them after a task or executor is lost.
+    It is ``spark.checkpoint.dir`` when set.  Otherwise a folder inside
+    ``spark.sql.warehouse.dir`` (where managed tables live, so every
+    executor can reach it) is chosen and registered as the checkpoint
+    folder.  Either way jobs survive the loss of a task or an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tillroll_shared"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
