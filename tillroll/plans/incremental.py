@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -32,7 +33,7 @@ from tillroll.operators.cleaning import (
 from tillroll.operators.ranking import with_positions
 from tillroll.operators.warehouse import dim_date, fact_sales_line, new_keyed_members
 from tillroll.plans.inputs import table_path
-from tillroll.session import ensure_utc, job_root
+from tillroll.session import code_digest, ensure_utc, job_root
 from tillroll.sources.invoice_lines import read_invoice_lines
 
 DELIVERIES_PER_BATCH = 100
@@ -63,13 +64,20 @@ def pending_deliveries(raw: DataFrame, applied: DataFrame | None) -> DataFrame:
     return deliveries
 
 
-def apply_batch(spark: SparkSession, marked: DataFrame, files: DataFrame, root: str, batch: int) -> None:
-    """Merge the deliveries listed in ``files`` (source_file) as batch number ``batch``."""
-    # A batch lists at most DELIVERIES_PER_BATCH files.
-    rows = marked.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
-    checked = check_lines(rows)
-    _write(clean_from_checked(checked), root, "clean_lines", batch)
-    _write(quarantine_from_checked(checked), root, "quarantine", batch)
+def apply_batch(
+    spark: SparkSession, rows: DataFrame, root: str, batch: int, top_keys: dict[str, int]
+) -> None:
+    """Merge one batch of delivered rows (first arrivals only) as batch number ``batch``.
+
+    ``top_keys`` holds the largest customer_key and product_key so far and
+    is advanced in place.
+    """
+    checked = check_lines(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write(clean_from_checked(checked), root, "clean_lines", batch)
+        _write(quarantine_from_checked(checked), root, "quarantine", batch)
+    finally:
+        checked.unpersist()
     clean = spark.read.parquet(os.path.join(root, "clean_lines", f"batch={batch}"))
 
     for name, key, attribute, key_name in (
@@ -77,8 +85,16 @@ def apply_batch(spark: SparkSession, marked: DataFrame, files: DataFrame, root:
         ("dim_product", "stock_code", "description", "product_key"),
     ):
         existing = _before(_read(spark, root, name), batch)
-        top = 0 if existing is None else (existing.agg(F.max(key_name)).first()[0] or 0)
-        _write(new_keyed_members(clean, existing, key, attribute, key_name, top), root, name, batch)
+        if key_name not in top_keys:
+            top_keys[key_name] = 0 if existing is None else (existing.agg(F.max(key_name)).first()[0] or 0)
+        _write(
+            new_keyed_members(clean, existing, key, attribute, key_name, top_keys[key_name]),
+            root,
+            name,
+            batch,
+        )
+        added = spark.read.parquet(os.path.join(root, name, f"batch={batch}"))
+        top_keys[key_name] = added.agg(F.max(key_name)).first()[0] or top_keys[key_name]
 
     known_dates = _before(_read(spark, root, "dim_date"), batch)
     days = dim_date(clean)
@@ -90,7 +106,7 @@ def apply_batch(spark: SparkSession, marked: DataFrame, files: DataFrame, root:
     products = _before(_read(spark, root, "dim_product"), batch + 1)
     _write(fact_sales_line(clean, customers, products), root, "fact_sales_line", batch)
     # The ledger entry goes last: a batch is applied once its files are recorded.
-    _write(files.select("source_file"), root, "applied", batch)
+    _write(rows.select("source_file").distinct(), root, "applied", batch)
 
 
 def run_incremental(
@@ -100,27 +116,44 @@ def run_incremental(
     deliveries_per_batch: int = DELIVERIES_PER_BATCH,
     max_batches: int | None = None,
 ) -> int:
-    """Apply every pending delivery (at most ``max_batches`` batches); returns batches applied."""
+    """Apply every pending delivery (at most ``max_batches`` batches); returns batches applied.
+
+    Pending rows are staged once, partitioned by batch number, so each batch
+    reads only its own rows and the input is scanned once per run.
+    """
     ensure_utc(spark)
     raw = read_invoice_lines(spark, lines_path)
-    marked = mark_redelivered(raw).where(~F.col("redelivered")).drop("redelivered")
-    copies = mark_redelivered(raw).where(F.col("redelivered"))
+    flagged = mark_redelivered(raw)
     applied = _read(spark, root, "applied")
     last = -1 if applied is None else applied.agg(F.max("batch")).first()[0]
     pending = pending_deliveries(raw, applied)
+    if pending.isEmpty():
+        return 0
     numbered = with_positions(pending, ["first_line", "source_file"], "_order")
-    numbered = numbered.withColumn(
-        "batch", ((F.col("_order") - 1) / F.lit(deliveries_per_batch)).cast("bigint") + F.lit(last + 1)
-    ).select("source_file", "batch")
-    plan = numbered.checkpoint(eager=True)
-    batches = sorted(r["batch"] for r in plan.select("batch").distinct().collect())
+    plan = numbered.select(
+        "source_file",
+        (((F.col("_order") - 1) / F.lit(deliveries_per_batch)).cast("bigint") + F.lit(last + 1)).alias(
+            "batch"
+        ),
+    )
+    staging = os.path.join(root, "_staging")
+    # One row per pending file: bounded by the number of delivered files.
+    first_arrivals = flagged.where(~F.col("redelivered")).drop("redelivered")
+    first_arrivals.join(F.broadcast(plan), "source_file").write.mode("overwrite").partitionBy(
+        "batch"
+    ).parquet(staging)
+    batches = sorted(
+        r["batch"] for r in spark.read.parquet(staging).select("batch").distinct().collect()
+    )
     if max_batches is not None:
         batches = batches[:max_batches]
+    top_keys: dict[str, int] = {}
+    columns = [c for c in first_arrivals.columns]
     for batch in batches:
-        files = plan.where(F.col("batch") == batch).select("source_file")
-        apply_batch(spark, marked, files, root, int(batch))
+        rows = spark.read.parquet(os.path.join(staging, f"batch={batch}")).select(*columns)
+        apply_batch(spark, rows, root, int(batch), top_keys)
     # Later copies of delivered files change nothing; they are listed as set aside.
-    _write_copies(copies, root)
+    _write_copies(flagged.where(F.col("redelivered")), root)
     return len(batches)
 
 
@@ -134,7 +167,7 @@ def incremental_root(spark: SparkSession, tables_dir: str) -> str:
     from tillroll.sources.tables import input_fingerprint
 
     fingerprint = input_fingerprint(spark, table_path(tables_dir, "invoice_lines"))[:16]
-    return job_root(spark, f"incremental-{fingerprint}", tables_dir)
+    return job_root(spark, f"incremental-{fingerprint}-{code_digest()}", tables_dir)
 
 
 def incremental_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tillroll.operators.warehouse import (
     load_summary,
 )
 from tillroll.plans.reference_sql import with_warehouse
-from tillroll.session import ensure_utc, job_root
+from tillroll.session import code_digest, ensure_utc, job_root
 from tillroll.sources.invoice_lines import read_invoice_lines
 from tillroll.sources.tables import (
     input_fingerprint,
@@ -95,7 +95,7 @@ def ensure_loaded(spark: SparkSession, tables_dir: str) -> str:
     """Load the folder's invoice lines unless the stored warehouse already matches them."""
     root = warehouse_root(spark, tables_dir)
     lines = _lines_path(tables_dir)
-    fingerprint = input_fingerprint(spark, lines)
+    fingerprint = f"{input_fingerprint(spark, lines)}:{code_digest()}"
     if read_marker(spark, root, _MARKER) != fingerprint:
         run_load(spark, lines, root)
         write_marker(spark, root, _MARKER, fingerprint)
@@ -112,7 +112,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole load job (always, replacing the stored tables) and return its summary."""
     root = warehouse_root(spark, tables_dir)
     lines = _lines_path(tables_dir)
-    fingerprint = input_fingerprint(spark, lines)
+    fingerprint = f"{input_fingerprint(spark, lines)}:{code_digest()}"
     summary = run_load(spark, lines, root)
     write_marker(spark, root, _MARKER, fingerprint)
     return summary

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.inputs import table_path
 from tillroll.plans.reference_sql import with_checked
-from tillroll.session import ensure_utc, job_root
+from tillroll.session import code_digest, ensure_utc, job_root
 from tillroll.sources.tables import input_fingerprint
 from tillroll.streaming import ingest
 
@@ -20,7 +20,7 @@ def _ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestLayout:
     ensure_utc(spark)
     lines = table_path(tables_dir, "invoice_lines")
     fingerprint = input_fingerprint(spark, lines)[:16]
-    root = job_root(spark, f"stream-{fingerprint}", tables_dir)
+    root = job_root(spark, f"stream-{fingerprint}-{code_digest()}", tables_dir)
     return ingest.run_ingest(spark, lines, root)
 
 

@@ -55,6 +55,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def code_digest() -> str:
+    """Digest of this library's source, so stored results of older code are never reused."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode("utf-8"))
+                    h.update(fh.read())
+    return h.hexdigest()[:16]
+
+
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input, so a rerun replaces its tables."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
