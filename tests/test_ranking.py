@@ -35,3 +35,16 @@ def test_quartile_edges_match_numpy_linear(spark):
         got = quartile_edges(df, "v", "k")
         want = np.quantile(np.array(values), [0.25, 0.5, 0.75], method="linear")
         assert np.allclose(got, want, rtol=1e-12, atol=1e-9)
+
+
+def test_positions_over_array_keys_in_several_buckets(spark):
+    rng = random.Random(19)
+    rows = []
+    for i in range(400):
+        a = sorted(rng.sample(list("abcdef"), rng.randint(1, 3)))
+        c = sorted(rng.sample(list("uvwxyz"), rng.randint(1, 2)))
+        rows.append((-float(rng.randint(1, 20)), a, c + [str(i)]))
+    df = spark.createDataFrame(rows, "neg double, ante array<string>, cons array<string>")
+    out = with_positions(df, ["neg", "ante", "cons"], "pos", num_buckets=4).collect()
+    expected = {(r[0], tuple(r[1]), tuple(r[2])): i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[0], r[1], r[2])))}
+    assert all(r["pos"] == expected[(r["neg"], tuple(r["ante"]), tuple(r["cons"]))] for r in out)
