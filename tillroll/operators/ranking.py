@@ -56,13 +56,19 @@ def with_positions(
     bounds: list = []
     if buckets > 1 and n > 0:
         fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n)
-        sample = sorted(
-            tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=17).collect()
-        )
+        # Sorted by Spark itself, so the bounds follow Spark's ordering of every type.
+        sample = [
+            tuple(r)
+            for r in df.select(*order).sample(fraction=fraction, seed=17).orderBy(*order).collect()
+        ]
         if sample:
             step = len(sample) / buckets
-            picked = {sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)}
-            bounds = [_literal(b) for b in sorted(picked)]
+            picked = []
+            for i in range(1, buckets):
+                candidate = sample[min(len(sample) - 1, int(step * i))]
+                if not picked or picked[-1] != candidate:
+                    picked.append(candidate)
+            bounds = [_literal(b) for b in picked]
     if not bounds:
         # Everything fits one bucket (at most _ROWS_PER_BUCKET rows): number it directly.
         out = df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
