@@ -57,9 +57,13 @@ def missing_to_null(col: Column | str) -> Column:
     return F.when(is_missing(c), F.lit(None).cast("string")).otherwise(c)
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(col: Column | str) -> Column:
-    """Trim leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_column(col), r"^\s+|\s+$", "")
+    """Trim leading and trailing white space (spaces, tabs, line breaks); no regex."""
+    return F.btrim(as_column(col), F.lit(WHITE_SPACE))
 
 
 def parse_quantity(col: Column | str) -> Column:

@@ -99,12 +99,17 @@ def mark_redelivered(raw: DataFrame) -> DataFrame:
     size check), and only the rows of those files are joined to the copy
     keys; every other row passes through without being shuffled.
     """
+    from tillroll.session import shared_root
+
+    shared_root(raw.sparkSession)
     keys = raw.select("source_file", "file_line", "line_id")
+    # Small (only repeated file lines) and used three times: computed once.
     copies = (
         keys.groupBy("source_file", "file_line")
         .agg(F.min("line_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select("source_file", "file_line", "_first_id")
+        .checkpoint(eager=True)
     )
     files = copies.select("source_file").distinct()
     n_files = files.count()

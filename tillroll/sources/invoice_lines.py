@@ -38,7 +38,21 @@ RAW_LINES_SCHEMA = T.StructType(
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet table of ingested invoice lines with the declared all-text schema."""
-    return spark.read.schema(RAW_LINES_SCHEMA).parquet(path)
+    return spread_small_input(spark.read.schema(RAW_LINES_SCHEMA).parquet(path))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the session has cores.
+
+    A table stored as one file scans as a handful of partitions (one per
+    row group), so the text parsing would use only that many cores; such an
+    input is small and a round-robin repartition costs little.  Inputs with
+    at least one partition per core are left exactly as scanned.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_sales_csv(
