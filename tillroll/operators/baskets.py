@@ -36,12 +36,10 @@ def basket_lines(wh: Warehouse, country: str | None = "United Kingdom") -> DataF
     Both the country (first-seen) and the description come from the
     dimensions.  ``country=None`` keeps every customer.
     """
-    customers = wh.dim_customer.select("customer_key", "country")
+    lines = wh.fact_sales_line.select("invoice_no", "customer_key", "product_key")
     if country is not None:
-        customers = customers.where(F.col("country") == F.lit(country))
-    lines = wh.fact_sales_line.select("invoice_no", "customer_key", "product_key").join(
-        customers.select("customer_key"), "customer_key", "left_semi"
-    ) if country is not None else wh.fact_sales_line.select("invoice_no", "customer_key", "product_key")
+        chosen = wh.dim_customer.where(F.col("country") == F.lit(country)).select("customer_key")
+        lines = lines.join(chosen, "customer_key", "left_semi")
     named = lines.join(wh.dim_product.select("product_key", "description"), "product_key")
     return named.select("invoice_no", "description")
 
