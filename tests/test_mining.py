@@ -144,3 +144,26 @@ def brute_itemsets_apriori(baskets, min_support):
         frequent.update(new)
         current = sorted(new)
     return frequent, n
+
+
+def test_grouped_cap_matches_plain_ranking(spark):
+    import hashlib
+    import random
+
+    rng = random.Random(23)
+    rows = []
+    # One hot group holding most baskets, and smaller ones (made up).
+    for i in range(6000):
+        g = "hot" if rng.random() < 0.7 else rng.choice(["a", "b", "c"])
+        rows.append((g, f"{500000 + i}", ["x"]))
+    df = spark.createDataFrame(rows, "country string, invoice_no string, items array<string>")
+    for cap in (1, 37, 900, 5000):
+        got = {(r["country"], r["invoice_no"]) for r in ops.sample_baskets(df, cap, 42, ["country"]).collect()}
+        want = set()
+        for g in {r[0] for r in rows}:
+            ids = sorted(
+                (r[1] for r in rows if r[0] == g),
+                key=lambda s: (hashlib.md5(f"42:{s}".encode()).hexdigest(), s),
+            )[:cap]
+            want |= {(g, s) for s in ids}
+        assert got == want, cap

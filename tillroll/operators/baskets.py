@@ -96,9 +96,9 @@ def sample_baskets(
 ) -> DataFrame:
     """Keep at most max_baskets baskets per group: those with the smallest seeded MD5.
 
-    Fewer baskets than the cap are all kept.  The per-group window is
-    limited before its shuffle (Spark inserts a partial group limit), so no
-    task ever holds more than the cap per group from each input partition.
+    Ties on the digest fall back to invoice_no; fewer baskets than the cap
+    are all kept.  Without groups this is a top-k (each task keeps its own
+    k best before one merge).  With groups, see ``_capped_per_group``.
     """
     if max_baskets is None or max_baskets < 0:
         return baskets
@@ -106,12 +106,67 @@ def sample_baskets(
     key = sample_order(F.col("invoice_no"), seed)
     if not groups:
         return baskets.orderBy(key, F.col("invoice_no")).limit(int(max_baskets))
-    order = Window.partitionBy(*groups).orderBy(key, F.col("invoice_no"))
-    return (
-        baskets.withColumn("_pick", F.row_number().over(order))
-        .where(F.col("_pick") <= int(max_baskets))
-        .drop("_pick")
+    return _capped_per_group(baskets, int(max_baskets), seed, groups)
+
+
+def _crossing(counts: DataFrame, groups: list[str], bucket: str, need: Column) -> DataFrame:
+    """Per group, the bucket where the running count first reaches ``need``, and the count before it."""
+    running = Window.partitionBy(*groups).orderBy(bucket)
+    # At most 4096 buckets per group: the window is small whatever the data size.
+    cum = counts.withColumn("_cum", F.sum("_n").over(running))
+    return cum.where((cum["_cum"] - cum["_n"] < need) & (cum["_cum"] >= need)).select(
+        *groups, F.col(bucket).alias(f"{bucket}_edge"), (cum["_cum"] - cum["_n"]).alias(f"{bucket}_before")
+    )
+
+
+def _capped_per_group(baskets: DataFrame, cap: int, seed: int, groups: list[str]) -> DataFrame:
+    """Exact per-group cap without gathering a group into one task.
+
+    The MD5 order is cut by its leading 3 hex digits, then the next 3:
+    running counts over those buckets (at most 4096 rows per group and
+    level) find the bucket where the cap falls, everything before it is
+    kept outright, and only the rows of the final boundary bucket (about a
+    16.7-millionth of a group) are ranked one by one.  Small tables of one
+    row per group are broadcast.
+    """
+    digest = sample_order(F.col("invoice_no"), seed)
+    keyed = _checkpoint(
+        baskets.withColumn("_h", digest)
+        .withColumn("_h1", F.substring("_h", 1, 3))
+        .withColumn("_h2", F.substring("_h", 4, 3))
+    )
+    sizes = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_total"))
+    small = sizes.where(F.col("_total") <= cap).select(*groups)
+    large = _checkpoint(sizes.where(F.col("_total") > cap).select(*groups))
+
+    big = keyed.join(F.broadcast(large), groups, "left_semi")
+    level1 = _crossing(
+        big.groupBy(*groups, "_h1").agg(F.count(F.lit(1)).alias("_n")), groups, "_h1", F.lit(cap)
+    )
+    level1 = _checkpoint(level1)
+    inside = big.join(F.broadcast(level1), groups).where(F.col("_h1") == F.col("_h1_edge"))
+    need2 = F.lit(cap) - F.col("_h1_before")
+    counts2 = inside.groupBy(*groups, "_h2", "_h1_before").agg(F.count(F.lit(1)).alias("_n"))
+    level2 = _checkpoint(_crossing(counts2, groups, "_h2", need2).join(
+        F.broadcast(level1.select(*groups, "_h1_before")), groups
+    ))
+    edges = level1.join(level2.drop("_h1_before"), groups)
+
+    with_edges = big.join(F.broadcast(edges), groups)
+    clearly_in = with_edges.where(
+        (F.col("_h1") < F.col("_h1_edge"))
+        | ((F.col("_h1") == F.col("_h1_edge")) & (F.col("_h2") < F.col("_h2_edge")))
+    )
+    boundary = with_edges.where(
+        (F.col("_h1") == F.col("_h1_edge")) & (F.col("_h2") == F.col("_h2_edge"))
+    )
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy("_h", "invoice_no"))
+    last = boundary.withColumn("_rank", rank).where(
+        F.col("_rank") <= F.lit(cap) - F.col("_h1_before") - F.col("_h2_before")
     )
+    columns = baskets.columns
+    kept_small = keyed.join(F.broadcast(small), groups, "left_semi").select(*columns)
+    return kept_small.unionByName(clearly_in.select(*columns)).unionByName(last.select(*columns))
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
