@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.cleaning import CLEAN_COLUMNS, check_lines, mark_redelivered
 from tillroll.session import ensure_utc
-from tillroll.sources.invoice_lines import RAW_LINES_SCHEMA
+from tillroll.sources.invoice_lines import RAW_LINES_SCHEMA, spread_small_input
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
@@ -164,7 +164,7 @@ def process_batch(batch: DataFrame, batch_id: int, layout: IngestLayout) -> None
     """Handle one micro-batch; safe to replay with the same id."""
     spark = batch.sparkSession
     ensure_utc(spark)
-    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread_small_input(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         flagged = flag_redelivered(rows, _earlier(spark, layout, "seen_ranges", batch_id))
         checked = check_lines(flagged).persist(StorageLevel.MEMORY_AND_DISK)
