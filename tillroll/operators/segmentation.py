@@ -150,16 +150,26 @@ def kmeans_model(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 3)
     return best[0], assembled
 
 
+def distinct_points(scaled: DataFrame, at_most: int) -> int:
+    """Number of distinct feature points, counted only up to ``at_most``."""
+    return scaled.select(*FEATURE_COLUMNS).distinct().limit(at_most).count()
+
+
 def kmeans_clusters(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 3) -> DataFrame:
     """customer_id and cluster (0..k-1) of the best k-means fit.
 
-    The assignment is checkpointed to the shared folder before the cached
-    points are released, so the result never depends on a cache.
+    With fewer distinct points than k, k shrinks to their number (one point
+    per cluster); a single distinct point forms cluster 0.  The assignment
+    is checkpointed to the shared folder before the cached points are
+    released, so the result never depends on a cache.
     """
     from tillroll.session import shared_root
 
     shared_root(scaled.sparkSession)
-    model, assembled = kmeans_model(scaled, k, seed, starts)
+    usable = distinct_points(scaled, k)
+    if usable <= 1:
+        return scaled.select("customer_id", F.lit(0).cast("int").alias("cluster"))
+    model, assembled = kmeans_model(scaled, usable, seed, starts)
     try:
         assigned = model.transform(assembled).select(
             "customer_id", F.col("cluster").cast("int").alias("cluster")
@@ -170,9 +180,14 @@ def kmeans_clusters(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int =
 
 
 def cluster_count_sweep(scaled: DataFrame, ks: Sequence[int] = (3, 4, 5, 6), seed: int = 42) -> DataFrame:
-    """Fit quality per cluster count: inertia and the smallest and largest cluster."""
+    """Fit quality per cluster count: inertia and the smallest and largest cluster.
+
+    Counts larger than the number of distinct points are skipped.
+    """
     rows = []
     for k in ks:
+        if distinct_points(scaled, k) < k or k < 2:
+            continue
         model, assembled = kmeans_model(scaled, k, seed)
         assembled.unpersist()
         sizes = [s for s in model.summary.clusterSizes if s > 0]
