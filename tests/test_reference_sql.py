@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import compare
-from tillroll.plans import baskets, cleaning, forecast, jobs, reports, segmentation, streaming, warehouse
+from tillroll.plans import baskets, cleaning, forecast, incremental, jobs, reports, segmentation, streaming, warehouse
 
 CASES = {
     "map_null_tokens": (cleaning.map_null_tokens, cleaning.MAP_NULL_TOKENS_SQL),
@@ -23,6 +23,9 @@ CASES = {
     "fact_sales_line": (warehouse.fact_sales_line, warehouse.FACT_SALES_LINE_SQL),
     "warehouse_summary": (warehouse.warehouse_summary, warehouse.WAREHOUSE_SUMMARY_SQL),
     "load_warehouse": (jobs.load_warehouse, jobs.LOAD_WAREHOUSE_SQL),
+    "incremental_warehouse_load": (incremental.incremental_warehouse_load, incremental.INCREMENTAL_WAREHOUSE_LOAD_SQL),
+    "warehouse_roundtrip": (jobs.warehouse_roundtrip, jobs.WAREHOUSE_ROUNDTRIP_SQL),
+    "revenue_forecast_job": (jobs.revenue_forecast_job, jobs.REVENUE_FORECAST_JOB_SQL),
     "top_products": (reports.top_products, reports.TOP_PRODUCTS_SQL),
     "top_descriptions": (reports.top_descriptions, reports.TOP_DESCRIPTIONS_SQL),
     "revenue_by_country": (reports.revenue_by_country, reports.REVENUE_BY_COUNTRY_SQL),

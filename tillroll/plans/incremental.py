@@ -33,11 +33,15 @@ from tillroll.operators.cleaning import (
 from tillroll.operators.ranking import with_positions
 from tillroll.operators.warehouse import dim_date, fact_sales_line, new_keyed_members
 from tillroll.plans.inputs import table_path
+from tillroll.plans.reference_sql import with_warehouse
 from tillroll.session import code_digest, ensure_utc, job_root
 from tillroll.sources.invoice_lines import read_invoice_lines
 
 DELIVERIES_PER_BATCH = 100
 
+# After every delivery is merged, the customer dimension equals a full load's.
+INCREMENTAL_WAREHOUSE_LOAD_SQL = with_warehouse("SELECT * FROM dim_customer")
+
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:

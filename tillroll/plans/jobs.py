@@ -284,3 +284,29 @@ def batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps.append(("revenue_forecast", int(revenue_forecast_job(spark, tables_dir).count())))
     steps.append(("export_report_data", int(export_report_data(spark, tables_dir).count())))
     return spark.createDataFrame(steps, "step string, rows bigint")
+
+
+def _roundtrip_sql() -> str:
+    from tillroll.plans.forecast import _DAILY_CTES
+
+    return with_warehouse(
+        """SELECT table_name, CAST(n AS BIGINT) AS rows, true AS same FROM (
+             SELECT 'dim_date' AS table_name, (SELECT count(*) FROM dim_date) AS n
+             UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+             UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+             UNION ALL SELECT 'fact_sales_line', (SELECT count(*) FROM fact_sales_line)
+             UNION ALL SELECT 'mining_daily_revenue', (SELECT count(*) FROM daily)
+             UNION ALL SELECT 'mining_revenue_forecast', (SELECT count(*) FROM points))""",
+        _DAILY_CTES,
+    )
+
+
+def _forecast_job_sql() -> str:
+    from tillroll.plans.forecast import FORECAST_SUMMARY_SQL
+
+    # The job returns exactly the forecast summary row.
+    return FORECAST_SUMMARY_SQL
+
+
+WAREHOUSE_ROUNDTRIP_SQL = _roundtrip_sql()
+REVENUE_FORECAST_JOB_SQL = _forecast_job_sql()
