@@ -1,7 +1,8 @@
 """Whole jobs: the warehouse load and the reuse of a stored warehouse by later queries.
 
 The load job mirrors the shop's batch: clean and validate the raw lines,
-store clean lines and the quarantine side by side, build the three
+store clean lines and the quarantine side by side (two partitions of one
+table written in a single pass), build the three
 dimensions and the fact from the stored clean lines, and store them.  Every
 table is replaced on write and computed deterministically from the input,
 so a rerun, or a restart after a stop, leaves identical tables.  A marker
@@ -11,10 +12,10 @@ warehouse only while the marker matches the input they were given.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import checked_lines, clean_from_checked, quarantine_from_checked
+from tillroll.operators.cleaning import CLEAN_COLUMNS, checked_lines
 from tillroll.operators.warehouse import (
     Warehouse,
     dim_customer,
@@ -61,13 +62,13 @@ def run_load(spark: SparkSession, lines_path: str, root: str) -> DataFrame:
     """
     ensure_utc(spark)
     raw = read_invoice_lines(spark, lines_path)
-    checked = checked_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(clean_from_checked(checked), root, "clean_lines")
-        write_table(quarantine_from_checked(checked), root, "quarantine")
-    finally:
-        checked.unpersist()
-    clean = read_table(spark, root, "clean_lines")
+    # One pass: every row is written once, clean lines and the quarantine
+    # side by side as the two status partitions of the ``lines`` table.
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked_lines(raw).withColumn("status", status).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(f"{root.rstrip('/')}/lines")
+    clean = stored_clean_lines(spark, root)
     write_table(dim_date(clean), root, "dim_date")
     write_table(dim_customer(clean), root, "dim_customer")
     write_table(dim_product(clean), root, "dim_product")
@@ -78,6 +79,16 @@ def run_load(spark: SparkSession, lines_path: str, root: str) -> DataFrame:
     return read_table(spark, root, "load_summary")
 
 
+def stored_clean_lines(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/lines/status=clean").select(*CLEAN_COLUMNS)
+
+
+def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/lines/status=quarantine").select(
+        "line_id", "source_file", "file_line", "reason"
+    )
+
+
 def stored_tables(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(
         dim_date=read_table(spark, root, "dim_date"),
