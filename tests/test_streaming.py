@@ -39,7 +39,7 @@ def test_multi_batch_stream_equals_batch_clean(spark, sf_small):
     raw = read_invoice_lines(spark, os.path.join(sf_small, "invoice_lines.parquet"))
     assert _same(ingest.ingested_clean_lines(spark, layout), cleaning.clean_invoice_lines(raw))
     assert _same(ingest.ingested_quarantine(spark, layout), cleaning.quarantine_invalid_lines(raw))
-    batches = spark.read.parquet(layout.table("clean_lines")).select("batch_id").distinct().count()
+    batches = spark.read.parquet(layout.table("lines")).select("batch_id").distinct().count()
     assert batches >= 4
 
 

@@ -79,12 +79,19 @@ def run_load(spark: SparkSession, lines_path: str, root: str) -> DataFrame:
     return read_table(spark, root, "load_summary")
 
 
+def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    # Declared schema: an input without rows leaves no partition folders to infer from.
+    from tillroll.sources.invoice_lines import CHECKED_LINES_SCHEMA
+
+    return spark.read.schema(CHECKED_LINES_SCHEMA).parquet(f"{root.rstrip('/')}/lines")
+
+
 def stored_clean_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/lines/status=clean").select(*CLEAN_COLUMNS)
+    return _stored_lines(spark, root).where(F.col("status") == "clean").select(*CLEAN_COLUMNS)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/lines/status=quarantine").select(
+    return _stored_lines(spark, root).where(F.col("status") == "quarantine").select(
         "line_id", "source_file", "file_line", "reason"
     )
 

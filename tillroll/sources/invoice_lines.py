@@ -38,6 +38,29 @@ RAW_LINES_SCHEMA = T.StructType(
 )
 
 
+# Checked lines as the load job stores them: typed columns, the reject reason
+# (null when clean) and the status partition column.
+CHECKED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("file_line", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("invoice_date", T.TimestampNTZType()),
+        T.StructField("unit_price", T.DecimalType(18, 4)),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("line_revenue", T.DecimalType(29, 4)),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet table of ingested invoice lines with the declared all-text schema."""
     return spread_small_input(spark.read.schema(RAW_LINES_SCHEMA).parquet(path))

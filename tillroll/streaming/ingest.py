@@ -161,43 +161,47 @@ def arrival_counts(checked: DataFrame) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, layout: IngestLayout) -> None:
-    """Handle one micro-batch; safe to replay with the same id."""
+    """Handle one micro-batch; safe to replay with the same id.
+
+    Every checked row is written once, clean lines and quarantine as the two
+    status partitions of this batch's ``lines`` folder; the running figures
+    are then computed from that stored copy, not from a cache.
+    """
     spark = batch.sparkSession
     ensure_utc(spark)
+    if batch.isEmpty():
+        return
     rows = spread_small_input(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         flagged = flag_redelivered(rows, _earlier(spark, layout, "seen_ranges", batch_id))
-        checked = check_lines(flagged).persist(StorageLevel.MEMORY_AND_DISK)
-        clean = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "received_at")
-        _write(clean.select(*CLEAN_COLUMNS), layout, "clean_lines", batch_id)
-        _write(
-            checked.where(F.col("reason").isNotNull()).select("line_id", "source_file", "file_line", "reason"),
-            layout,
-            "quarantine",
-            batch_id,
-        )
-        parts, late = hourly_parts(clean)
-        _write(parts, layout, "hourly_parts", batch_id)
-        _write(late, layout, "hourly_late", batch_id)
-        _write(daily_delta(clean), layout, "daily_deltas", batch_id)
-        touched = spark.read.parquet(layout.table("daily_deltas")).where(F.col("batch_id") <= batch_id)
-        days = daily_delta(clean).select("full_date")
-        _write(
-            touched.join(days, "full_date", "left_semi")
-            .groupBy("full_date")
-            .agg(F.sum("daily_revenue").alias("daily_revenue"), F.sum("lines").alias("lines")),
-            layout,
-            "daily_updates",
-            batch_id,
-        )
-        _write(customer_delta(clean), layout, "customer_deltas", batch_id)
-        _write(arrival_counts(checked), layout, "arrival_counts", batch_id)
-        _write(
-            first_seen_ranges(flagged.where(~F.col("redelivered"))), layout, "seen_ranges", batch_id
-        )
-        checked.unpersist()
+        status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+        check_lines(flagged).withColumn("status", status).write.mode("overwrite").partitionBy(
+            "status"
+        ).parquet(layout.batch("lines", batch_id))
     finally:
         rows.unpersist()
+    stored = spark.read.parquet(layout.batch("lines", batch_id))
+    clean = stored.where(F.col("status") == "clean").select(*CLEAN_COLUMNS, "received_at")
+
+    parts, late = hourly_parts(clean)
+    _write(parts, layout, "hourly_parts", batch_id)
+    _write(late, layout, "hourly_late", batch_id)
+    _write(daily_delta(clean), layout, "daily_deltas", batch_id)
+    touched = spark.read.parquet(layout.table("daily_deltas")).where(F.col("batch_id") <= batch_id)
+    days = daily_delta(clean).select("full_date")
+    _write(
+        touched.join(days, "full_date", "left_semi")
+        .groupBy("full_date")
+        .agg(F.sum("daily_revenue").alias("daily_revenue"), F.sum("lines").alias("lines")),
+        layout,
+        "daily_updates",
+        batch_id,
+    )
+    _write(customer_delta(clean), layout, "customer_deltas", batch_id)
+    _write(arrival_counts(stored), layout, "arrival_counts", batch_id)
+    # File lines first seen in this batch: every stored row that is not a copy.
+    first_time = stored.where(F.coalesce(F.col("reason"), F.lit("")) != "redelivered")
+    _write(first_seen_ranges(first_time), layout, "seen_ranges", batch_id)
 
 
 def run_ingest(
@@ -225,11 +229,15 @@ def _read(spark: SparkSession, layout: IngestLayout, name: str) -> DataFrame:
 
 
 def ingested_clean_lines(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return _read(spark, layout, "clean_lines").select(*CLEAN_COLUMNS)
+    lines = _read(spark, layout, "lines")
+    return lines.where(F.col("status") == "clean").select(*CLEAN_COLUMNS)
 
 
 def ingested_quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return _read(spark, layout, "quarantine")
+    lines = _read(spark, layout, "lines")
+    return lines.where(F.col("status") == "quarantine").select(
+        "line_id", "source_file", "file_line", "reason"
+    )
 
 
 def hourly_country_revenue(spark: SparkSession, layout: IngestLayout) -> DataFrame:
