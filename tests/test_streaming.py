@@ -74,3 +74,33 @@ def test_copy_in_a_later_batch_is_dropped(spark):
     clean = sorted(r["line_id"] for r in ingest.ingested_clean_lines(spark, layout).collect())
     reasons = {r["line_id"]: r["reason"] for r in ingest.ingested_quarantine(spark, layout).collect()}
     assert clean == [1, 2, 4] and reasons == {3: "redelivered"}
+
+
+def test_compacted_state_gives_the_same_result(spark, sf_small):
+    incoming, folder = _split_input(spark, sf_small)
+    layout = ingest.run_ingest(
+        spark, incoming, os.path.join(folder, "job"), max_files_per_trigger=1, compact_every=2
+    )
+    raw = read_invoice_lines(spark, os.path.join(sf_small, "invoice_lines.parquet"))
+    assert _same(ingest.ingested_clean_lines(spark, layout), cleaning.clean_invoice_lines(raw))
+    assert _same(ingest.ingested_quarantine(spark, layout), cleaning.quarantine_invalid_lines(raw))
+    assert os.path.isdir(layout.snapshot("seen_ranges", 1))
+    assert os.path.isdir(layout.snapshot("daily_deltas", 3))
+    # The snapshot holds the same daily totals as the batch folders it replaces.
+    merged = spark.read.parquet(layout.snapshot("daily_deltas", 3))
+    assert _same(merged, ingest.sum_daily(spark.read.parquet(layout.table("daily_deltas")).drop("batch_id")))
+
+
+def test_merge_ranges_matches_brute_force(spark):
+    # Made-up ranges: overlapping, touching, nested and separate, over two files.
+    ranges = [("a", 1, 3), ("a", 4, 6), ("a", 10, 12), ("a", 11, 11), ("a", 2, 5), ("b", 7, 7), ("b", 9, 9)]
+    df = spark.createDataFrame(ranges, "source_file string, lo long, hi long")
+    got = sorted(tuple(r) for r in ingest.merge_ranges(df).collect())
+    covered = {(f, n) for f, lo, hi in ranges for n in range(lo, hi + 1)}
+    expected = []
+    for f, n in sorted(covered):
+        if expected and expected[-1][0] == f and expected[-1][2] == n - 1:
+            expected[-1] = (f, expected[-1][1], n)
+        else:
+            expected.append((f, n, n))
+    assert got == expected

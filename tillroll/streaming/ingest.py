@@ -14,6 +14,11 @@ order); ``foreachBatch`` handles each micro-batch as a batch DataFrame:
 * Running figures are kept as per-batch partial aggregates (state in
   storage, merged on read): hourly revenue per country, daily revenue,
   per-customer activity and per-arrival-day line counts.
+* State that every batch reads back (seen ranges, daily totals) is
+  compacted every ``compact_every`` batches into a snapshot of all batches
+  so far, so a batch reads one snapshot plus fewer than ``compact_every``
+  batch folders instead of the whole history.  Snapshot ids follow from
+  the batch id alone, so a replayed batch rewrites the same snapshot.
 
 Progress lives in the stream checkpoint under the job folder; a restart
 resumes after the last committed batch.
@@ -41,6 +46,7 @@ class IngestLayout:
     """Folders of one streaming ingest job."""
 
     root: str
+    compact_every: int = 20
 
     def table(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -48,6 +54,15 @@ class IngestLayout:
     def batch(self, name: str, batch_id: int) -> str:
         return os.path.join(self.root, name, f"batch_id={batch_id}")
 
+    def snapshot(self, name: str, upto: int) -> str:
+        # A folder starting with "_" is skipped when the table itself is read.
+        return os.path.join(self.root, name, "_compacted", f"upto={upto}")
+
+    def last_snapshot_before(self, batch_id: int) -> int | None:
+        """Id of the newest snapshot written by a batch before ``batch_id``."""
+        upto = (batch_id // self.compact_every) * self.compact_every - 1
+        return upto if upto >= 0 else None
+
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
@@ -73,12 +88,69 @@ def stream_source(spark: SparkSession, lines_path: str, max_files_per_trigger: i
     return reader.parquet(lines_path)
 
 
-def _earlier(spark: SparkSession, layout: IngestLayout, name: str, batch_id: int) -> DataFrame | None:
+def _batches(spark: SparkSession, layout: IngestLayout, name: str, after: int | None, upto: int) -> DataFrame | None:
+    """Per-batch rows of ``name`` with ``after < batch_id <= upto``."""
     try:
         df = spark.read.parquet(layout.table(name))
     except AnalysisException:
         return None
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    if after is not None:
+        df = df.where(F.col("batch_id") > after)
+    return df.where(F.col("batch_id") <= upto).drop("batch_id")
+
+
+def _state(spark: SparkSession, layout: IngestLayout, name: str, upto: int) -> DataFrame | None:
+    """All rows of ``name`` from batches up to ``upto``: the last snapshot plus later batches.
+
+    Without a readable snapshot (none written yet) every batch folder is read.
+    """
+    snap_id = layout.last_snapshot_before(upto + 1)
+    if snap_id is not None and snap_id == upto:
+        snap_id = layout.last_snapshot_before(upto)
+    snapshot = None
+    if snap_id is not None:
+        try:
+            snapshot = spark.read.parquet(layout.snapshot(name, snap_id))
+        except AnalysisException:
+            snapshot = None
+    if snapshot is None:
+        return _batches(spark, layout, name, None, upto)
+    recent = _batches(spark, layout, name, snap_id, upto)
+    return snapshot if recent is None else snapshot.unionByName(recent)
+
+
+def _earlier(spark: SparkSession, layout: IngestLayout, name: str, batch_id: int) -> DataFrame | None:
+    return _state(spark, layout, name, batch_id - 1) if batch_id > 0 else None
+
+
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Merge overlapping or touching (lo, hi) line ranges of each source file."""
+    ordered = Window.partitionBy("source_file").orderBy("lo", "hi")
+    prev_hi = F.max("hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(prev_hi.isNull() | (F.col("lo") > prev_hi + 1), 1).otherwise(0)
+    return (
+        ranges.withColumn("_start", starts)
+        .withColumn("_run", F.sum("_start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("source_file", "_run")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .drop("_run")
+    )
+
+
+def sum_daily(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("full_date").agg(
+        F.sum("daily_revenue").alias("daily_revenue"), F.sum("lines").alias("lines")
+    )
+
+
+def compact_state(spark: SparkSession, layout: IngestLayout, batch_id: int) -> None:
+    """After every ``compact_every``-th batch, store merged state of all batches so far."""
+    if (batch_id + 1) % layout.compact_every != 0:
+        return
+    for name, merge in (("seen_ranges", merge_ranges), ("daily_deltas", sum_daily)):
+        state = _state(spark, layout, name, batch_id)
+        if state is not None:
+            merge(state).write.mode("overwrite").parquet(layout.snapshot(name, batch_id))
 
 
 def _write(df: DataFrame, layout: IngestLayout, name: str, batch_id: int) -> None:
@@ -170,6 +242,7 @@ def process_batch(batch: DataFrame, batch_id: int, layout: IngestLayout) -> None
     spark = batch.sparkSession
     ensure_utc(spark)
     if batch.isEmpty():
+        compact_state(spark, layout, batch_id)
         return
     rows = spread_small_input(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -187,21 +260,15 @@ def process_batch(batch: DataFrame, batch_id: int, layout: IngestLayout) -> None
     _write(parts, layout, "hourly_parts", batch_id)
     _write(late, layout, "hourly_late", batch_id)
     _write(daily_delta(clean), layout, "daily_deltas", batch_id)
-    touched = spark.read.parquet(layout.table("daily_deltas")).where(F.col("batch_id") <= batch_id)
+    touched = _state(spark, layout, "daily_deltas", batch_id)
     days = daily_delta(clean).select("full_date")
-    _write(
-        touched.join(days, "full_date", "left_semi")
-        .groupBy("full_date")
-        .agg(F.sum("daily_revenue").alias("daily_revenue"), F.sum("lines").alias("lines")),
-        layout,
-        "daily_updates",
-        batch_id,
-    )
+    _write(sum_daily(touched.join(days, "full_date", "left_semi")), layout, "daily_updates", batch_id)
     _write(customer_delta(clean), layout, "customer_deltas", batch_id)
     _write(arrival_counts(stored), layout, "arrival_counts", batch_id)
     # File lines first seen in this batch: every stored row that is not a copy.
     first_time = stored.where(F.coalesce(F.col("reason"), F.lit("")) != "redelivered")
     _write(first_seen_ranges(first_time), layout, "seen_ranges", batch_id)
+    compact_state(spark, layout, batch_id)
 
 
 def run_ingest(
@@ -209,10 +276,11 @@ def run_ingest(
     lines_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ) -> IngestLayout:
     """Process every available file, then stop (restartable: resumes from the checkpoint)."""
     ensure_utc(spark)
-    layout = IngestLayout(root)
+    layout = IngestLayout(root, compact_every)
     query = (
         stream_source(spark, lines_path, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, layout))
