@@ -67,6 +67,7 @@ CASES = {
     "stream_daily_revenue": (streaming.stream_daily_revenue, streaming.STREAM_DAILY_REVENUE_SQL),
     "stream_customer_activity": (streaming.stream_customer_activity, streaming.STREAM_CUSTOMER_ACTIVITY_SQL),
     "stream_late_line_counts": (streaming.stream_late_line_counts, streaming.STREAM_LATE_LINE_COUNTS_SQL),
+    "stream_late_lines": (streaming.stream_late_lines, streaming.STREAM_LATE_LINES_SQL),
 }
 
 

@@ -1,6 +1,6 @@
 """Streaming queries: run the ingest stream over the folder's invoice lines, then read its outputs.
 
-All five share one ingest job per input (keyed by the input's fingerprint):
+All of them share one ingest job per input (keyed by the input's fingerprint):
 the first call processes the stream, later calls resume from its
 checkpoint, find nothing new, and read the stored results.
 """
@@ -36,6 +36,10 @@ def stream_hourly_country_revenue(spark: SparkSession, tables_dir: str) -> DataF
     return ingest.hourly_country_revenue(spark, _ingest(spark, tables_dir))
 
 
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.late_lines(spark, _ingest(spark, tables_dir))
+
+
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.daily_revenue_totals(spark, _ingest(spark, tables_dir))
 
@@ -66,6 +70,13 @@ STREAM_HOURLY_COUNTRY_REVENUE_SQL = with_checked(
        GROUP BY window_start, country"""
 )
 
+STREAM_LATE_LINES_SQL = with_checked(
+    f"""SELECT c.line_id, date_trunc('hour', c.invoice_date) AS window_start, c.country, k.received_at,
+              c.line_revenue
+       FROM clean c JOIN (SELECT line_id, received_at, {_UTC_RECEIVED} AS received_utc FROM checked) k USING (line_id)
+       WHERE k.received_utc > date_trunc('hour', c.invoice_date) + INTERVAL 1 HOUR + INTERVAL 48 HOUR"""
+)
+
 STREAM_DAILY_REVENUE_SQL = with_checked(
     """SELECT CAST(invoice_date AS DATE) AS full_date, CAST(sum(line_revenue) AS DECIMAL(38,4)) AS daily_revenue,
               CAST(count(*) AS BIGINT) AS lines

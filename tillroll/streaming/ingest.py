@@ -328,6 +328,13 @@ def hourly_country_revenue(spark: SparkSession, layout: IngestLayout) -> DataFra
     )
 
 
+def late_lines(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Clean lines left out of the hourly report: they arrived more than 48 hours after their hour closed."""
+    return _read(spark, layout, "hourly_late").select(
+        "line_id", "window_start", "country", "received_at", "line_revenue"
+    )
+
+
 def daily_revenue_totals(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     deltas = _read(spark, layout, "daily_deltas")
     return deltas.groupBy("full_date").agg(
