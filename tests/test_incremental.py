@@ -24,3 +24,18 @@ def test_resume_and_match_full_load(spark, sf_small):
     full = inflight_warehouse(spark, sf_small)
     for name in ("dim_customer", "dim_product", "dim_date", "fact_sales_line"):
         assert _same(merged[name], getattr(full, name)), name
+
+
+def test_compacted_dimensions_give_a_full_load(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = os.path.join(sf_small, "invoice_lines.parquet")
+    # Stop after three batches, so the resumed run starts between two snapshots.
+    small = {"deliveries_per_batch": 20, "compact_every": 2}
+    assert incremental.run_incremental(spark, lines, root, max_batches=3, **small) == 3
+    assert incremental.run_incremental(spark, lines, root, **small) >= 2
+    assert os.path.isdir(os.path.join(root, "dim_customer", "_compacted", "upto=1"))
+    assert os.path.isdir(os.path.join(root, "dim_product", "_compacted", "upto=3"))
+    merged = incremental.merged_tables(spark, root)
+    full = inflight_warehouse(spark, sf_small)
+    for name in ("dim_customer", "dim_product", "dim_date", "fact_sales_line"):
+        assert _same(merged[name], getattr(full, name)), name

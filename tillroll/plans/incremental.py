@@ -13,6 +13,10 @@ records its files in the ``applied`` ledger last.  So:
   clean line_id, and existing keys, countries and descriptions never change.
 
 Because line_id grows with arrival, the final tables equal a full load.
+
+Every ``compact_every`` batches the dimensions applied so far are also
+stored as one snapshot, so a batch reads the newest snapshot plus a few
+recent batch folders rather than every earlier batch.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ from tillroll.session import code_digest, ensure_utc, job_root
 from tillroll.sources.invoice_lines import read_invoice_lines
 
 DELIVERIES_PER_BATCH = 100
+COMPACT_EVERY = 20
+DIMENSIONS = ("dim_customer", "dim_product", "dim_date")
 
 # After every delivery is merged, the customer dimension equals a full load's.
 INCREMENTAL_WAREHOUSE_LOAD_SQL = with_warehouse("SELECT * FROM dim_customer")
@@ -50,10 +56,39 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
         return None
 
 
-def _before(df: DataFrame | None, batch: int) -> DataFrame | None:
-    if df is None:
+def _snapshot_path(root: str, name: str, upto: int) -> str:
+    # A folder starting with "_" is skipped when the table itself is read.
+    return os.path.join(root, name, "_compacted", f"upto={upto}")
+
+
+def last_snapshot(batch: int, compact_every: int) -> int | None:
+    """Id of the newest snapshot written by a batch before ``batch``."""
+    upto = (batch // compact_every) * compact_every - 1
+    return upto if upto >= 0 else None
+
+
+def applied_rows(
+    spark: SparkSession, root: str, name: str, batch: int, compact_every: int, include_current: bool
+) -> DataFrame | None:
+    """Rows of ``name`` from batches before ``batch`` (and ``batch`` itself if ``include_current``).
+
+    The newest snapshot written before ``batch`` stands for the batches it
+    covers; without one, every batch folder is read.
+    """
+    table = _read(spark, root, name)
+    if table is None:
         return None
-    return df.where(F.col("batch") < batch).drop("batch")
+    upto = batch if include_current else batch - 1
+    snap = last_snapshot(batch, compact_every)
+    if snap is not None:
+        try:
+            stored = spark.read.parquet(_snapshot_path(root, name, snap))
+        except AnalysisException:
+            stored = None
+        if stored is not None:
+            recent = table.where((F.col("batch") > snap) & (F.col("batch") <= upto)).drop("batch")
+            return stored.unionByName(recent)
+    return table.where(F.col("batch") <= upto).drop("batch")
 
 
 def _write(df: DataFrame, root: str, name: str, batch: int) -> None:
@@ -69,7 +104,12 @@ def pending_deliveries(raw: DataFrame, applied: DataFrame | None) -> DataFrame:
 
 
 def apply_batch(
-    spark: SparkSession, rows: DataFrame, root: str, batch: int, top_keys: dict[str, int]
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    batch: int,
+    top_keys: dict[str, int],
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Merge one batch of delivered rows (first arrivals only) as batch number ``batch``.
 
@@ -88,7 +128,7 @@ def apply_batch(
         ("dim_customer", "customer_id", "country", "customer_key"),
         ("dim_product", "stock_code", "description", "product_key"),
     ):
-        existing = _before(_read(spark, root, name), batch)
+        existing = applied_rows(spark, root, name, batch, compact_every, include_current=False)
         if key_name not in top_keys:
             top_keys[key_name] = 0 if existing is None else (existing.agg(F.max(key_name)).first()[0] or 0)
         _write(
@@ -100,15 +140,20 @@ def apply_batch(
         added = spark.read.parquet(os.path.join(root, name, f"batch={batch}"))
         top_keys[key_name] = added.agg(F.max(key_name)).first()[0] or top_keys[key_name]
 
-    known_dates = _before(_read(spark, root, "dim_date"), batch)
+    known_dates = applied_rows(spark, root, "dim_date", batch, compact_every, include_current=False)
     days = dim_date(clean)
     if known_dates is not None:
         days = days.join(known_dates.select("date_key"), "date_key", "left_anti")
     _write(days, root, "dim_date", batch)
 
-    customers = _before(_read(spark, root, "dim_customer"), batch + 1)
-    products = _before(_read(spark, root, "dim_product"), batch + 1)
+    customers = applied_rows(spark, root, "dim_customer", batch, compact_every, include_current=True)
+    products = applied_rows(spark, root, "dim_product", batch, compact_every, include_current=True)
     _write(fact_sales_line(clean, customers, products), root, "fact_sales_line", batch)
+    if (batch + 1) % compact_every == 0:
+        for name in DIMENSIONS:
+            applied_rows(spark, root, name, batch, compact_every, include_current=True).write.mode(
+                "overwrite"
+            ).parquet(_snapshot_path(root, name, batch))
     # The ledger entry goes last: a batch is applied once its files are recorded.
     _write(rows.select("source_file").distinct(), root, "applied", batch)
 
@@ -119,6 +164,7 @@ def run_incremental(
     root: str,
     deliveries_per_batch: int = DELIVERIES_PER_BATCH,
     max_batches: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> int:
     """Apply every pending delivery (at most ``max_batches`` batches); returns batches applied.
 
@@ -155,7 +201,7 @@ def run_incremental(
     columns = [c for c in first_arrivals.columns]
     for batch in batches:
         rows = spark.read.parquet(os.path.join(staging, f"batch={batch}")).select(*columns)
-        apply_batch(spark, rows, root, int(batch), top_keys)
+        apply_batch(spark, rows, root, int(batch), top_keys, compact_every)
     # Later copies of delivered files change nothing; they are listed as set aside.
     _write_copies(flagged.where(F.col("redelivered")), root)
     return len(batches)
