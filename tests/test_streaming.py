@@ -104,3 +104,20 @@ def test_merge_ranges_matches_brute_force(spark):
         else:
             expected.append((f, n, n))
     assert got == expected
+
+
+def test_first_seen_ranges_across_chunks_match_brute_force(spark):
+    # Made-up file lines: runs that cross chunk edges, single lines, gaps, and a missing line number.
+    lines = [("a", n) for n in [*range(0, 11), 13, 14, 20, *range(23, 31)]] + [("b", 3), ("b", 4), ("c", None)]
+    df = spark.createDataFrame(lines, "source_file string, file_line int")
+    got = sorted(
+        (tuple(r) for r in ingest.first_seen_ranges(df, chunk_lines=4).collect()),
+        key=lambda r: (r[0], -1 if r[1] is None else r[1]),
+    )
+    expected = []
+    for f, n in sorted(x for x in lines if x[1] is not None):
+        if expected and expected[-1][0] == f and expected[-1][2] == n - 1:
+            expected[-1] = (f, expected[-1][1], n)
+        else:
+            expected.append((f, n, n))
+    assert got == sorted([*expected, ("c", None, None)], key=lambda r: (r[0], -1 if r[1] is None else r[1]))

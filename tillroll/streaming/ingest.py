@@ -157,18 +157,30 @@ def _write(df: DataFrame, layout: IngestLayout, name: str, batch_id: int) -> Non
     df.write.mode("overwrite").parquet(layout.batch(name, batch_id))
 
 
-def first_seen_ranges(first_time: DataFrame) -> DataFrame:
-    """Compress (source_file, file_line) keys into runs of consecutive lines per file."""
+# File lines numbered together when finding runs: one window partition holds at
+# most this many lines, however large a single source file is.
+RANGE_CHUNK_LINES = 1 << 20
+
+
+def first_seen_ranges(first_time: DataFrame, chunk_lines: int = RANGE_CHUNK_LINES) -> DataFrame:
+    """Compress (source_file, file_line) keys into runs of consecutive lines per file.
+
+    Runs are found inside fixed chunks of file lines, then runs that touch
+    across a chunk edge are merged, so a very large file is split over
+    many tasks.
+    """
+    chunk = F.floor(F.col("file_line") / F.lit(int(chunk_lines)))
     run = F.col("file_line") - F.row_number().over(
-        Window.partitionBy("source_file").orderBy("file_line")
+        Window.partitionBy("source_file", "_chunk").orderBy("file_line")
     )
-    return (
+    per_chunk = (
         first_time.select("source_file", "file_line")
+        .withColumn("_chunk", chunk)
         .withColumn("_run", run)
-        .groupBy("source_file", "_run")
+        .groupBy("source_file", "_chunk", "_run")
         .agg(F.min("file_line").alias("lo"), F.max("file_line").alias("hi"))
-        .drop("_run")
     )
+    return merge_ranges(per_chunk.select("source_file", "lo", "hi"))
 
 
 def flag_redelivered(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
