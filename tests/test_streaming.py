@@ -77,10 +77,19 @@ def test_copy_in_a_later_batch_is_dropped(spark):
 
 
 def test_compacted_state_gives_the_same_result(spark, sf_small):
-    incoming, folder = _split_input(spark, sf_small)
+    # Five batches: the last read combines the snapshot of batches 0-3 with batch 4.
+    incoming, folder = _split_input(spark, sf_small, parts=5)
     layout = ingest.run_ingest(
         spark, incoming, os.path.join(folder, "job"), max_files_per_trigger=1, compact_every=2
     )
+    plain = ingest.run_ingest(spark, incoming, os.path.join(folder, "plain"), max_files_per_trigger=1)
+    for report in (
+        ingest.hourly_country_revenue,
+        ingest.daily_revenue_totals,
+        ingest.customer_activity,
+        ingest.late_line_counts,
+    ):
+        assert _same(report(spark, layout), report(spark, plain)), report.__name__
     raw = read_invoice_lines(spark, os.path.join(sf_small, "invoice_lines.parquet"))
     assert _same(ingest.ingested_clean_lines(spark, layout), cleaning.clean_invoice_lines(raw))
     assert _same(ingest.ingested_quarantine(spark, layout), cleaning.quarantine_invalid_lines(raw))
@@ -88,7 +97,8 @@ def test_compacted_state_gives_the_same_result(spark, sf_small):
     assert os.path.isdir(layout.snapshot("daily_deltas", 3))
     # The snapshot holds the same daily totals as the batch folders it replaces.
     merged = spark.read.parquet(layout.snapshot("daily_deltas", 3))
-    assert _same(merged, ingest.sum_daily(spark.read.parquet(layout.table("daily_deltas")).drop("batch_id")))
+    covered = spark.read.parquet(layout.table("daily_deltas")).where(F.col("batch_id") <= 3)
+    assert _same(merged, ingest.sum_daily(covered.drop("batch_id")))
 
 
 def test_merge_ranges_matches_brute_force(spark):

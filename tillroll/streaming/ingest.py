@@ -14,9 +14,9 @@ order); ``foreachBatch`` handles each micro-batch as a batch DataFrame:
 * Running figures are kept as per-batch partial aggregates (state in
   storage, merged on read): hourly revenue per country, daily revenue,
   per-customer activity and per-arrival-day line counts.
-* State that every batch reads back (seen ranges, daily totals) is
+* Per-batch state (seen ranges, daily, hourly, customer and arrival partials) is
   compacted every ``compact_every`` batches into a snapshot of all batches
-  so far, so a batch reads one snapshot plus fewer than ``compact_every``
+  so far, so a batch or a report reads one snapshot plus fewer than ``compact_every``
   batch folders instead of the whole history.  Snapshot ids follow from
   the batch id alone, so a replayed batch rewrites the same snapshot.
 
@@ -143,11 +143,45 @@ def sum_daily(deltas: DataFrame) -> DataFrame:
     )
 
 
+def sum_hourly(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "country", "invoice_no").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+    )
+
+
+def merge_customers(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("customer_id").agg(
+        F.min("first_line_id").alias("first_line_id"),
+        F.min_by("country", "first_line_id").alias("country"),
+        F.min("first_invoice_date").alias("first_invoice_date"),
+        F.max("last_invoice_date").alias("last_invoice_date"),
+        F.sum("lines").alias("lines"),
+        F.sum("monetary").alias("monetary"),
+    )
+
+
+ARRIVAL_COUNTS = ("arrived", "redelivered", "rejected", "clean", "late")
+
+
+def sum_arrivals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("arrival_date").agg(*[F.sum(c).alias(c) for c in ARRIVAL_COUNTS])
+
+
+# Per-batch state and how snapshots merge it.
+COMPACTED = (
+    ("seen_ranges", merge_ranges),
+    ("daily_deltas", sum_daily),
+    ("hourly_parts", sum_hourly),
+    ("customer_deltas", merge_customers),
+    ("arrival_counts", sum_arrivals),
+)
+
+
 def compact_state(spark: SparkSession, layout: IngestLayout, batch_id: int) -> None:
     """After every ``compact_every``-th batch, store merged state of all batches so far."""
     if (batch_id + 1) % layout.compact_every != 0:
         return
-    for name, merge in (("seen_ranges", merge_ranges), ("daily_deltas", sum_daily)):
+    for name, merge in COMPACTED:
         state = _state(spark, layout, name, batch_id)
         if state is not None:
             merge(state).write.mode("overwrite").parquet(layout.snapshot(name, batch_id))
@@ -305,7 +339,20 @@ def run_ingest(
 
 
 def _read(spark: SparkSession, layout: IngestLayout, name: str) -> DataFrame:
-    return spark.read.parquet(layout.table(name)).drop("batch_id")
+    """Every batch's rows of ``name``; the newest snapshot stands for the batches it covers."""
+    table = spark.read.parquet(layout.table(name))
+    try:
+        newest = (
+            spark.read.parquet(os.path.join(layout.table(name), "_compacted"))
+            .agg(F.max("upto"))
+            .first()[0]
+        )
+    except AnalysisException:
+        newest = None
+    if newest is None:
+        return table.drop("batch_id")
+    recent = table.where(F.col("batch_id") > newest).drop("batch_id")
+    return spark.read.parquet(layout.snapshot(name, int(newest))).unionByName(recent)
 
 
 def ingested_clean_lines(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -322,10 +369,7 @@ def ingested_quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 def hourly_country_revenue(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     parts = _read(spark, layout, "hourly_parts")
-    per_invoice = parts.groupBy("window_start", "country", "invoice_no").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
-    )
-    grouped = per_invoice.groupBy("window_start", "country").agg(
+    grouped = sum_hourly(parts).groupBy("window_start", "country").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("lines").alias("lines"),
         F.count("invoice_no").alias("invoices"),
@@ -356,19 +400,18 @@ def daily_revenue_totals(spark: SparkSession, layout: IngestLayout) -> DataFrame
 
 
 def customer_activity(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    deltas = _read(spark, layout, "customer_deltas")
-    return deltas.groupBy("customer_id").agg(
-        F.min("first_line_id").cast("bigint").alias("first_line_id"),
-        F.min_by("country", "first_line_id").alias("country"),
-        F.min("first_invoice_date").alias("first_invoice_date"),
-        F.max("last_invoice_date").alias("last_invoice_date"),
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("monetary").cast("decimal(38,4)").alias("monetary"),
+    merged = merge_customers(_read(spark, layout, "customer_deltas"))
+    return merged.select(
+        "customer_id",
+        F.col("first_line_id").cast("bigint").alias("first_line_id"),
+        "country",
+        "first_invoice_date",
+        "last_invoice_date",
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("monetary").cast("decimal(38,4)").alias("monetary"),
     )
 
 
 def late_line_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    counts = _read(spark, layout, "arrival_counts")
-    return counts.groupBy("arrival_date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("arrived", "redelivered", "rejected", "clean", "late")]
-    )
+    merged = sum_arrivals(_read(spark, layout, "arrival_counts"))
+    return merged.select("arrival_date", *[F.col(c).cast("bigint").alias(c) for c in ARRIVAL_COUNTS])
