@@ -48,3 +48,13 @@ def test_positions_over_array_keys_in_several_buckets(spark):
     out = with_positions(df, ["neg", "ante", "cons"], "pos", num_buckets=4).collect()
     expected = {(r[0], tuple(r[1]), tuple(r[2])): i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[0], r[1], r[2])))}
     assert all(r["pos"] == expected[(r["neg"], tuple(r["ante"]), tuple(r["cons"]))] for r in out)
+
+
+def test_positions_over_decimal_keys_in_several_buckets(spark):
+    from decimal import Decimal
+
+    rows = [(Decimal(i * 37 % 1000) / 100, str(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "v decimal(38,4), k string")
+    out = with_positions(df, ["v", "k"], "pos", num_buckets=5).collect()
+    expected = {key: i + 1 for i, key in enumerate(sorted(rows))}
+    assert all(r["pos"] == expected[(r["v"], r["k"])] for r in out)

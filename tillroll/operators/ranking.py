@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _ROWS_PER_BUCKET = 2_000_000  # rows one task numbers at once
 _SAMPLE_PER_BUCKET = 40  # sampled keys per bucket when choosing bounds
@@ -31,8 +32,9 @@ def _bucket_of(key: Column, bounds: list, lo: int, hi: int) -> Column:
     )
 
 
-def _literal(row: tuple) -> Column:
-    return F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(row)])
+def _literal(row: tuple, types: Sequence[DataType]) -> Column:
+    # A bare decimal literal has a narrower type than its column and could not be compared.
+    return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(row, types))])
 
 
 def with_positions(
@@ -68,7 +70,8 @@ def with_positions(
                 candidate = sample[min(len(sample) - 1, int(step * i))]
                 if not picked or picked[-1] != candidate:
                     picked.append(candidate)
-            bounds = [_literal(b) for b in picked]
+            types = [df.schema[c].dataType for c in order]
+            bounds = [_literal(b, types) for b in picked]
     if not bounds:
         # Everything fits one bucket (at most _ROWS_PER_BUCKET rows): number it directly.
         out = df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -38,7 +38,7 @@ from tillroll.operators.ranking import with_positions
 from tillroll.operators.warehouse import dim_date, fact_sales_line, new_keyed_members
 from tillroll.plans.inputs import table_path
 from tillroll.plans.reference_sql import with_warehouse
-from tillroll.session import code_digest, ensure_utc, job_root
+from tillroll.session import ensure_utc, job_root
 from tillroll.sources.invoice_lines import read_invoice_lines
 
 DELIVERIES_PER_BATCH = 100
@@ -187,9 +187,8 @@ def run_incremental(
         ),
     )
     staging = os.path.join(root, "_staging")
-    # One row per pending file: bounded by the number of delivered files.
     first_arrivals = flagged.where(~F.col("redelivered")).drop("redelivered")
-    first_arrivals.join(F.broadcast(plan), "source_file").write.mode("overwrite").partitionBy(
+    first_arrivals.join(plan, "source_file").write.mode("overwrite").partitionBy(
         "batch"
     ).parquet(staging)
     batches = sorted(
@@ -214,10 +213,8 @@ def _write_copies(copies: DataFrame, root: str) -> None:
 
 
 def incremental_root(spark: SparkSession, tables_dir: str) -> str:
-    from tillroll.sources.tables import input_fingerprint
-
-    fingerprint = input_fingerprint(spark, table_path(tables_dir, "invoice_lines"))[:16]
-    return job_root(spark, f"incremental-{fingerprint}-{code_digest()}", tables_dir)
+    """Folder of the job's tables and ledger; it stays the same when deliveries are added."""
+    return job_root(spark, "incremental", tables_dir)
 
 
 def incremental_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

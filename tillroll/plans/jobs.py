@@ -12,9 +12,12 @@ warehouse only while the marker matches the input they were given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import segmentation
 from tillroll.operators.cleaning import CLEAN_COLUMNS, checked_lines
 from tillroll.operators.warehouse import (
     Warehouse,
@@ -26,7 +29,7 @@ from tillroll.operators.warehouse import (
 )
 from tillroll.plans.reference_sql import with_warehouse
 from tillroll.session import code_digest, ensure_utc, job_root
-from tillroll.sources.invoice_lines import read_invoice_lines
+from tillroll.sources.invoice_lines import read_invoice_lines, read_sales_csv
 from tillroll.sources.tables import (
     input_fingerprint,
     read_marker,
@@ -55,13 +58,17 @@ def _lines_path(tables_dir: str) -> str:
     return table_path(tables_dir, "invoice_lines")
 
 
-def run_load(spark: SparkSession, lines_path: str, root: str) -> DataFrame:
+def run_load(spark: SparkSession, lines_path: str, root: str, csv_encoding: str | None = None) -> DataFrame:
     """Load raw invoice lines at ``lines_path`` into a star schema stored under ``root``.
 
+    The lines are a Parquet table, or headed CSV exports when ``csv_encoding`` is given.
     Returns the load summary row (also stored as ``load_summary``).
     """
     ensure_utc(spark)
-    raw = read_invoice_lines(spark, lines_path)
+    if csv_encoding:
+        raw = read_sales_csv(spark, lines_path, csv_encoding)
+    else:
+        raw = read_invoice_lines(spark, lines_path)
     # One pass: every row is written once, clean lines and the quarantine
     # side by side as the two status partitions of the ``lines`` table.
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -105,35 +112,37 @@ def stored_tables(spark: SparkSession, root: str) -> Warehouse:
     )
 
 
-def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
-    return job_root(spark, "warehouse", tables_dir)
-
-
-def ensure_loaded(spark: SparkSession, tables_dir: str) -> str:
-    """Load the folder's invoice lines unless the stored warehouse already matches them."""
-    root = warehouse_root(spark, tables_dir)
-    lines = _lines_path(tables_dir)
+def _load_and_switch(spark: SparkSession, tables_dir: str) -> str:
+    """Load into a new folder, then name it in the marker; readers keep the old load until then."""
+    home, lines = job_root(spark, "warehouse", tables_dir), _lines_path(tables_dir)
     fingerprint = f"{input_fingerprint(spark, lines)}:{code_digest()}"
-    if read_marker(spark, root, _MARKER) != fingerprint:
-        run_load(spark, lines, root)
-        write_marker(spark, root, _MARKER, fingerprint)
+    root = f"{home}/load-{uuid.uuid4().hex}"
+    run_load(spark, lines, root)
+    write_marker(spark, home, _MARKER, f"{fingerprint} {root}")
     return root
 
 
+def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the stored warehouse that matches the folder's invoice lines, loading it when needed.
+
+    Mining and report tables lie in the same folder, so they always belong to
+    the load they were made from.
+    """
+    home = job_root(spark, "warehouse", tables_dir)
+    fingerprint = f"{input_fingerprint(spark, _lines_path(tables_dir))}:{code_digest()}"
+    known, _, root = (read_marker(spark, home, _MARKER) or "").partition(" ")
+    return root if known == fingerprint else _load_and_switch(spark, tables_dir)
+
+
 def stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The stored warehouse of the folder's invoice lines, loading it first when needed."""
     ensure_utc(spark)
-    return stored_tables(spark, ensure_loaded(spark, tables_dir))
+    return stored_tables(spark, warehouse_root(spark, tables_dir))
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole load job (always, replacing the stored tables) and return its summary."""
-    root = warehouse_root(spark, tables_dir)
-    lines = _lines_path(tables_dir)
-    fingerprint = f"{input_fingerprint(spark, lines)}:{code_digest()}"
-    summary = run_load(spark, lines, root)
-    write_marker(spark, root, _MARKER, fingerprint)
-    return summary
+    return read_table(spark, _load_and_switch(spark, tables_dir), "load_summary")
 
 
 def customer_segmentation(spark: SparkSession, tables_dir: str, n_clusters: int = 4) -> DataFrame:
@@ -146,7 +155,7 @@ def customer_segmentation(spark: SparkSession, tables_dir: str, n_clusters: int
     from tillroll.session import shared_root
 
     shared_root(spark)
-    root = ensure_loaded(spark, tables_dir)
+    root = warehouse_root(spark, tables_dir)
     wh = stored_tables(spark, root)
     rfm = seg.rfm_metrics(wh).checkpoint(eager=True)
     scores = seg.rfm_scores(rfm)
@@ -176,13 +185,33 @@ def customer_segmentation(spark: SparkSession, tables_dir: str, n_clusters: int
     return scored
 
 
+def stored_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment table of the current load, running the segmentation job when it is missing."""
+    root = warehouse_root(spark, tables_dir)
+    if _stored_or_none(spark, root, "mining_customer_segment") is None:
+        customer_segmentation(spark, tables_dir)
+    return read_table(spark, root, "mining_customer_segment")
+
+
+def learned_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the segments that clustering found."""
+    return segmentation.segment_profile(stored_segments(spark, tables_dir))
+
+
+def learned_customer_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detail requests answered with the segment that clustering gave the customer."""
+    requests = spark.read.parquet(f"{tables_dir}/detail_requests.parquet")
+    customers = stored_warehouse(spark, tables_dir).dim_customer
+    return segmentation.customer_detail(requests, customers, stored_segments(spark, tables_dir))
+
+
 def revenue_forecast_job(spark: SparkSession, tables_dir: str, forecast_days: int = 30) -> DataFrame:
     """Forecast job: stores mining_daily_revenue and mining_revenue_forecast, returns the summary."""
     from tillroll.operators import forecast as fc
 
     if forecast_days is None or int(forecast_days) < 1:
         raise ValueError(f"forecast_days must be at least 1, got {forecast_days!r}")
-    root = ensure_loaded(spark, tables_dir)
+    root = warehouse_root(spark, tables_dir)
     wh = stored_tables(spark, root)
     write_table(fc.daily_revenue(wh), root, "_daily_indexed")
     daily = read_table(spark, root, "_daily_indexed")
@@ -207,8 +236,6 @@ def warehouse_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``same`` is true when the rows read back equal the written rows as a
     multiset (both differences empty) with the same column names and types.
     """
-    import uuid
-
     from tillroll.operators import forecast as fc
     from tillroll.session import shared_root
 
@@ -255,12 +282,9 @@ def export_report_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators import reports as rp
     from tillroll.operators import segmentation as seg
 
-    root = ensure_loaded(spark, tables_dir)
+    root = warehouse_root(spark, tables_dir)
     wh = stored_tables(spark, root)
-    segments = _stored_or_none(spark, root, "mining_customer_segment")
-    if segments is None:
-        customer_segmentation(spark, tables_dir)
-        segments = read_table(spark, root, "mining_customer_segment")
+    segments = stored_segments(spark, tables_dir)
     daily = _stored_or_none(spark, root, "mining_daily_revenue")
     forecast = _stored_or_none(spark, root, "mining_revenue_forecast")
     if daily is None or forecast is None:

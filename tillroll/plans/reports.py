@@ -111,6 +111,11 @@ def revenue_by_country(spark: SparkSession, tables_dir: str, limit: int | None =
     return ops.revenue_by_country(warehouse(spark, tables_dir), limit)
 
 
+def revenue_by_country_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with the highest revenue, as the country chart draws them."""
+    return revenue_by_country(spark, tables_dir, 10).select("country", "revenue")
+
+
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.monthly_revenue(warehouse(spark, tables_dir))
 

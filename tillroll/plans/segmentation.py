@@ -74,6 +74,14 @@ def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.segment_profile(segments_fixed_assignment(spark, tables_dir))
 
 
+def segment_profile_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments by mean revenue per customer, as the segment charts draw them."""
+    profile = ops.segment_profile(segments_fixed_assignment(spark, tables_dir), "avg_monetary")
+    return profile.select(
+        "segment_label", "customers", F.col("avg_monetary").alias("avg_revenue"), "avg_frequency", "avg_recency"
+    )
+
+
 def segment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.segment_share(segments_fixed_assignment(spark, tables_dir))
 

@@ -1,8 +1,8 @@
 """Streaming queries: run the ingest stream over the folder's invoice lines, then read its outputs.
 
-All of them share one ingest job per input (keyed by the input's fingerprint):
-the first call processes the stream, later calls resume from its
-checkpoint, find nothing new, and read the stored results.
+All of them share one ingest job per input folder: the first call processes
+the stream, later calls resume from its checkpoint, process files that have
+arrived since, and read the stored results.
 """
 
 from __future__ import annotations
@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.inputs import table_path
 from tillroll.plans.reference_sql import with_checked
-from tillroll.session import code_digest, ensure_utc, job_root
-from tillroll.sources.tables import input_fingerprint
+from tillroll.session import ensure_utc, job_root
 from tillroll.streaming import ingest
 
 
 def _ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestLayout:
     ensure_utc(spark)
     lines = table_path(tables_dir, "invoice_lines")
-    fingerprint = input_fingerprint(spark, lines)[:16]
-    root = job_root(spark, f"stream-{fingerprint}-{code_digest()}", tables_dir)
-    return ingest.run_ingest(spark, lines, root)
+    return ingest.run_ingest(spark, lines, job_root(spark, "stream", tables_dir))
 
 
 def stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

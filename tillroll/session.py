@@ -37,10 +37,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and lineage cuts.
 
-    It is ``spark.checkpoint.dir`` when set.  Otherwise a folder inside
-    ``spark.sql.warehouse.dir`` (where managed tables live, so every
-    executor can reach it) is chosen and registered as the checkpoint
-    folder.  Either way jobs survive the loss of a task or an executor.
+    It is ``spark.checkpoint.dir``.  Only a session without a cluster may leave
+    that unset; a folder inside ``spark.sql.warehouse.dir`` is then used.
     """
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
@@ -48,6 +46,8 @@ def shared_root(spark: SparkSession) -> str:
         or spark.sparkContext.getCheckpointDir()
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_tillroll_shared"
     if spark.sparkContext.getCheckpointDir() is None:

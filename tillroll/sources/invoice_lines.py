@@ -63,21 +63,7 @@ CHECKED_LINES_SCHEMA = T.StructType(
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet table of ingested invoice lines with the declared all-text schema."""
-    return spread_small_input(spark.read.schema(RAW_LINES_SCHEMA).parquet(path))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the session has cores.
-
-    A table stored as one file scans as a handful of partitions (one per
-    row group), so the text parsing would use only that many cores; such an
-    input is small and a round-robin repartition costs little.  Inputs with
-    at least one partition per core are left exactly as scanned.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(RAW_LINES_SCHEMA).parquet(path)
 
 
 def read_sales_csv(
@@ -90,8 +76,9 @@ def read_sales_csv(
 
     source_file and file_line come from the scan itself (file name and the
     row's position in the file), so keep-first rules can follow file order.
-    line_id numbers rows by (source_file, file_line); received_at is the
-    file's modification time.  Quoted fields use a doubled quote as escape.
+    line_id follows arrival: files by modification time (received_at), then
+    path, then rows.  Each delivered file is numbered on its own, so a second
+    copy in another folder repeats the file_line values of the first.  Quoted fields use a doubled quote as escape.
     ``multi_line`` allows newlines inside quotes but stops file splitting.
     """
     raw = (
@@ -109,6 +96,7 @@ def read_sales_csv(
         if name not in raw.columns:
             raw = raw.withColumn(name, F.lit(None).cast("string"))
     meta = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -116,10 +104,10 @@ def read_sales_csv(
         *[F.col(name) for name in CSV_COLUMNS],
     )
     # file_line: 1-based row position inside each file, in scan order.
-    numbered = with_positions(meta, ["source_file", "_block", "_scan_order"], "line_id")
-    first = numbered.groupBy("source_file").agg(F.min("line_id").alias("_first"))
+    numbered = with_positions(meta, ["received_at", "_path", "_block", "_scan_order"], "line_id")
+    first = numbered.groupBy("_path").agg(F.min("line_id").alias("_first"))
     return (
-        numbered.join(first, "source_file")
+        numbered.join(first, "_path")
         .select(
             F.col("line_id"),
             F.col("source_file"),

@@ -1,8 +1,8 @@
 """Saved association-rule files: a JSON array of rule objects per file.
 
-Reading parses every file body on the executors with ``from_json``; the
-literals NaN, Infinity and -Infinity are accepted as numbers, the way the
-saving program writes them.  Writing produces one JSON array file, rules in
+Reading parses every file body on the executors and keeps the JSON type of
+each value until it is checked; the literals NaN, Infinity and -Infinity are
+accepted as numbers, the way the saving program writes them.  Writing produces one JSON array file, rules in
 lift order, metrics rounded half away from zero to 4 decimals.
 """
 
@@ -13,31 +13,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Each metric is read as text first so NaN/Infinity and odd shapes can be
-# checked before the cast.
-_ELEMENT_SCHEMA = (
-    "array<struct<antecedents:string,consequents:string,support:string,"
-    "confidence:string,lift:string>>"
-)
-_NUMBER = r"^[+-]?(Infinity|NaN|[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?)$"
-
 RULE_FIELDS = ("antecedents", "consequents", "support", "confidence", "lift")
 
-
-def _number(text: Column) -> Column:
-    t = F.regexp_replace(text, r'^"|"$', "")
-    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
+# A JSON string, or what stands between strings; a stray quote stays as it is.
+_PIECES = r'"(?:[^"\\]|\\.)*+"|[^"]++|"'
+# Marks the number literals that JSON lacks once they are written as strings.
+_LITERAL_MARK = "\\u0001"
 
 
-def _string_array(text: Column) -> Column:
-    return F.when(
-        F.regexp_replace(text, r"^\s+", "").startswith("["), F.from_json(text, "array<string>")
+def _standard_json(body: Column) -> Column:
+    """The text with bare NaN and Infinity turned into marked strings."""
+    marked = rf'"{_LITERAL_MARK}$1"'.replace("\\", "\\\\")
+    pieces = F.transform(
+        F.regexp_extract_all(body, F.lit(_PIECES), F.lit(0)),
+        lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, "(NaN|-?Infinity)", marked)),
     )
+    return F.array_join(pieces, "")
+
+
+def _number(value: Column) -> Column:
+    """A number, or one of the marked literals; null for anything else, text included."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    number = kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    literal = (kind == "STRING") & text.startswith("\u0001")
+    return F.when(number | literal, F.ltrim(text, F.lit("\u0001")).try_cast("double"))
+
+
+def _string_array(value: Column) -> Column:
+    """An array whose elements are all strings; null for anything else."""
+    items = F.try_variant_get(value, "$", "array<variant>")
+    strings = F.forall(items, lambda i: F.coalesce(F.schema_of_variant(i) == "STRING", F.lit(False)))
+    return F.when(strings, F.try_variant_get(value, "$", "array<string>"))
 
 
 def parse_rule_array(body: Column) -> Column:
-    """The body's array of rule structs (text fields), or null when it is not a JSON array."""
-    return F.when(body.rlike(r"^\s*\["), F.from_json(body, _ELEMENT_SCHEMA))
+    """The elements of the body's JSON array, or null when the body is anything else.
+
+    The body is parsed inside a further pair of brackets, so text after its end
+    makes it invalid or adds a second element.
+    """
+    outer = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), _standard_json(body), F.lit("]"))), "$", "array<variant>"
+    )
+    return F.when(F.size(outer) == 1, F.try_variant_get(F.get(outer, F.lit(0)), "$", "array<variant>"))
 
 
 def parse_rule_files(files: DataFrame, id_cols: Sequence[str] = ("file_id",)) -> DataFrame:
@@ -47,11 +65,10 @@ def parse_rule_files(files: DataFrame, id_cols: Sequence[str] = ("file_id",)) ->
     return elements.select(
         *id_cols,
         (F.col("_pos") + 1).cast("int").alias("rule_no"),
-        _string_array(F.col("_r.antecedents")).alias("antecedents"),
-        _string_array(F.col("_r.consequents")).alias("consequents"),
-        _number(F.col("_r.support")).alias("support"),
-        _number(F.col("_r.confidence")).alias("confidence"),
-        _number(F.col("_r.lift")).alias("lift"),
+        *[
+            read(F.try_variant_get("_r", f"$.{field}", "variant")).alias(field)
+            for field, read in zip(RULE_FIELDS, (_string_array, _string_array, _number, _number, _number))
+        ],
     )
 
 
@@ -69,21 +86,19 @@ def write_rules(rules: DataFrame, path: str, decimals: int = 4) -> None:
     from tillroll.operators.ranking import with_positions
 
     spark = rules.sparkSession
-    rounded = rules.select(
-        "antecedents",
-        "consequents",
-        *[F.round(c, decimals).alias(c) for c in ("support", "confidence", "lift")],
-    )
-    n = rounded.count()
+    rules = rules.select(*RULE_FIELDS)
+    n = rules.count()
     if n == 0:
         body = spark.createDataFrame([("[]",)], "value string")
     else:
         ranked = with_positions(
-            rounded.withColumn("_neg_lift", -F.col("lift")),
+            rules.withColumn("_neg_lift", -F.col("lift")),
             ["_neg_lift", "antecedents", "consequents"],
             "_pos",
         )
-        element = F.to_json(F.struct(*RULE_FIELDS))
+        # Rounded only now: lifts that round to the same value keep their order.
+        metrics = [F.round(c, decimals).alias(c) for c in RULE_FIELDS[2:]]
+        element = F.to_json(F.struct(*RULE_FIELDS[:2], *metrics))
         line = F.concat(
             F.when(F.col("_pos") == 1, F.lit("[\n")).otherwise(F.lit("")),
             F.lit("  "),
