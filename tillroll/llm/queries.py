@@ -14,6 +14,7 @@ from tillroll.llm import (
     line_rules,
     mixing,
     personal_data,
+    repeated_passages,
     signature_tree,
     vector_forest,
     warc,
@@ -122,3 +123,16 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts of every document and the verdict of the line rules."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return line_rules.apply_quality_rules(docs).drop("text", "source")
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that occur elsewhere too."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    length = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        length.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

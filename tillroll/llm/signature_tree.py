@@ -163,7 +163,7 @@ def join_similar(docs: DataFrame, text: str = "text", percent: int = 75, block_r
         .agg(F.min("block").alias("block"))
         .select("block")
     )
-    members = stored(members.join(stored(chosen, "blocks"), "block"), "block-members")
+    members = stored(members.join(stored(chosen, "blocks").hint("merge"), "block"), "block-members")
     wanted = stored(members.select("text_hash").distinct().withColumnRenamed("text_hash", "_hash"), "wanted")
 
     @F.arrow_udf("binary")
@@ -172,7 +172,7 @@ def join_similar(docs: DataFrame, text: str = "text", percent: int = 75, block_r
 
     sets = (
         docs.select(content.alias("content"), F.xxhash64(content).alias("text_hash"))
-        .join(wanted, F.col("text_hash") == F.col("_hash"), "left_semi")
+        .join(wanted.hint("merge"), F.col("text_hash") == F.col("_hash"), "left_semi")
         .dropDuplicates(["text_hash"])
         .select("text_hash", shingle_bytes(F.col("content")).alias("shingles"))
     )

@@ -106,19 +106,25 @@ def link_vectors(
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         v, n = np.stack(block["v"].to_numpy()), len(block)
         leaf, chunk = block["leaf"].iloc[0], block["_chunk"].to_numpy()
-        homes, groups = block["homes"].map(set).to_numpy(), Groups(n)
+        groups, depth = Groups(n), block["homes"].map(len).max()
+        # Rows of leaf numbers, padded with numbers that no other row has.
+        homes = np.array([[*h, *[-1 - i] * (depth - len(h))] for i, h in enumerate(block["homes"])])
         links = np.zeros(n, np.int64)
         across = block["_i"].iloc[0] != block["_j"].iloc[0]
         for start in range(0, n, 500):
             a, b = np.nonzero(v[start : start + 500] @ v.T >= min_cosine)
             a += start
             wanted = (a < b) & ((chunk[a] != chunk[b]) | (not across))
-            for x, y in zip(a[wanted], b[wanted]):
-                # A pair that shares several leaves counts in the first one only.
-                if min(homes[x] & homes[y]) == leaf:
-                    links[x] += 1
-                    links[y] += 1
-                    groups.join(x, y)
+            a, b = a[wanted], b[wanted]
+            # A pair that shares several leaves counts in the first one only.
+            earlier = np.zeros(len(a), bool)
+            for i in range(depth):
+                for j in range(depth):
+                    earlier |= (homes[a, i] == homes[b, j]) & (homes[a, i] < leaf)
+            a, b = a[~earlier], b[~earlier]
+            links += np.bincount(a, minlength=n) + np.bincount(b, minlength=n)
+            for x, y in zip(a.tolist(), b.tolist()):
+                groups.join(x, y)
         ids = block["vec_id"].to_numpy()
         out = pd.DataFrame({"vec_id": ids, "links": links, "root": ids[groups.roots()]})
         return out[out["links"] > 0]
