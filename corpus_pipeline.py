@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
         "near-copies",
     )
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    left = docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    left = docs.join(dropped.hint("merge"), F.col("doc_id") == F.col("_dropped"), "left_anti")
     if repeated.isEmpty():
         return left
     return left.where("doc_id is null").unionAll(left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
