@@ -31,8 +31,10 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_REMEMBERED_PIECES = 1_000_000  # per Python worker; the memory is emptied when full
-_REMEMBERED_PAIRS = 2_000_000
+# Per Python worker.  A full store of pieces becomes the older one, from which pieces
+# that are met again are taken over, so frequent words stay known.
+_REMEMBERED_PIECES = 250_000
+_REMEMBERED_PAIRS = 500_000
 
 
 class Vocabulary:
@@ -45,6 +47,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         self.known_fits: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Plain byte-pair merging of a short string, lowest rank first."""
@@ -74,18 +77,18 @@ class Vocabulary:
 
     def encode_piece(self, piece: str) -> bytes:
         """Packed ids of one piece of the split pattern."""
-        packed = self._pieces.get(piece)
+        packed = self._pieces.get(piece) or self._older.get(piece)
         if packed is None:
             data = piece.encode("utf-8")
             whole = self.ids.get(data)
-            ids = [whole] if whole is not None else PrefixTable(self, data).ids()
-            packed = pack(ids)
-            if len(self._pieces) >= _REMEMBERED_PIECES:
-                self._pieces.clear()
-            self._pieces[piece] = packed
+            packed = pack([whole] if whole is not None else PrefixTable(self, data).ids())
+        if len(self._pieces) >= _REMEMBERED_PIECES:
+            self._pieces, self._older = {}, self._pieces
+        self._pieces[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
+        # A store retired within this text is still right, so one lookup table will do.
         known, encode = self._pieces, self.encode_piece
         return b"".join([known.get(p) or encode(p) for p in _SPLIT.findall(text)])
 

@@ -26,7 +26,7 @@ _BUCKETS = 1 << 16  # shared by words and word pairs
 _SMOOTHING = 25.0  # counts added to both models
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=150_000)
 def _word_hash(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace"))
 

@@ -13,7 +13,7 @@ class _WordHashes(dict):
     """Hash of each word met, forgotten when too many are held."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
