@@ -167,3 +167,32 @@ def test_grouped_cap_matches_plain_ranking(spark):
             )[:cap]
             want |= {(g, s) for s in ids}
         assert got == want, cap
+
+
+def test_long_itemsets_grow_only_confident_rules(spark):
+    items = [f"x{i:02d}" for i in range(12)]
+    baskets = [items] * 6 + [items[:1]] * 4
+    itemsets = ops.frequent_itemsets(_frame(spark, baskets), 0.5)
+    assert itemsets.count() == 2**12 - 1
+    frequent, n = brute_itemsets(baskets, 0.5)
+    want = {k: v for k, v in brute_rules(frequent, n, 0.9).items() if k[0] == ("x03",)}
+    rules = ops.association_rules(itemsets, 0.9).where("antecedents = array('x03')").collect()
+    assert {(tuple(r["antecedents"]), tuple(r["consequents"])) for r in rules} == set(want)
+
+
+def test_no_baskets_give_no_itemsets_and_no_rules(spark):
+    itemsets = ops.frequent_itemsets(_frame(spark, [["a"]]).where("false"), 0.5)
+    assert itemsets.count() == 0
+    assert ops.association_rules(itemsets).count() == 0
+
+
+def test_further_rule_metrics(spark):
+    # a in 4 of 5 baskets, b in 3, both in 3.
+    baskets = [["a", "b"]] * 3 + [["a"], ["c"]]
+    rules = ops.association_rules(ops.frequent_itemsets(_frame(spark, baskets), 0.5), 0.5).collect()
+    forth = next(r for r in rules if r["antecedents"] == ["a"])
+    back = next(r for r in rules if r["antecedents"] == ["b"])
+    assert forth["leverage"] == pytest.approx(0.6 - 0.8 * 0.6)
+    assert forth["conviction"] == pytest.approx((1 - 0.6) / (1 - 0.75))
+    assert forth["zhangs_metric"] == pytest.approx(0.12 / max(0.6 * 0.2, 0.8 * 0.0))
+    assert back["conviction"] == float("inf")

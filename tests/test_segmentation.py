@@ -88,3 +88,11 @@ def test_segment_table_revenue_adds_up(spark, sf_medium):
     total = plans.segment_revenue(spark, sf_medium).agg({"total_revenue": "sum"}).first()[0]
     fact_total = warehouse(spark, sf_medium).fact_sales_line.agg({"line_revenue": "sum"}).first()[0]
     assert total == fact_total
+
+
+def test_sweep_reports_every_count_with_few_distinct_points(spark):
+    rows = [(str(i), float(i % 2), 0.0, 0.0) for i in range(5)]
+    scaled = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double")
+    found = seg.cluster_count_sweep(scaled, (2, 3)).collect()
+    assert [(r["k"], r["smallest_cluster"], r["largest_cluster"]) for r in found] == [(2, 2, 3), (3, 2, 3)]
+    assert seg.cluster_count_sweep(scaled.where("false"), (2, 3)).count() == 0

@@ -1,8 +1,7 @@
 """Approximate reports for warehouses too large for exact distinct counts.
 
-Distinct counts use mergeable HyperLogLog sketches: one sketch per customer
-(built map-side from the fact), unioned per country, so the fact is never
-shuffled line by line to answer a distinct-order question.
+Distinct counts use mergeable HyperLogLog sketches.  Each task keeps one
+sketch per country, so only sketches are shuffled to count distinct orders.
 """
 
 from __future__ import annotations
@@ -19,14 +18,12 @@ HLL_LG_K = 14
 
 def approx_orders_by_country(wh: Warehouse) -> DataFrame:
     """Exact revenue and an HLL estimate of distinct orders per first-seen country."""
-    per_customer = wh.fact_sales_line.groupBy("customer_key").agg(
-        F.sum("line_revenue").alias("revenue"),
-        F.hll_sketch_agg("invoice_no", HLL_LG_K).alias("_orders"),
+    with_country = wh.fact_sales_line.select("customer_key", "invoice_no", "line_revenue").join(
+        wh.dim_customer.select("customer_key", "country"), "customer_key"
     )
-    with_country = per_customer.join(wh.dim_customer.select("customer_key", "country"), "customer_key")
     grouped = with_country.groupBy("country").agg(
-        F.sum("revenue").alias("revenue"),
-        F.hll_union_agg("_orders", True).alias("_orders"),
+        F.sum("line_revenue").alias("revenue"),
+        F.hll_sketch_agg("invoice_no", HLL_LG_K).alias("_orders"),
     )
     return grouped.select(
         "country",

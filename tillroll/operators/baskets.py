@@ -4,31 +4,29 @@ Every step carries optional group columns (for example ``country``), so one
 distributed job mines many countries at once instead of looping over them
 on the driver.
 
-Frequent itemsets are counted level by level in the vertical (tid-list)
-layout: the rows of level k are (group, invoice, itemset) occurrences of
-frequent k-itemsets; joining them with the frequent single items of the same
-basket (items ordered after the itemset's last one) yields every candidate
-(k+1)-itemset occurrence exactly once, and one aggregation counts them.
-Work per level is keyed by basket, so it spreads evenly; counts are exact
-integers and the support threshold is compared as basket_count / N >= s.
-Each level's result is checkpointed to the shared folder to keep lineage
-short.
+Without group columns, FP-growth finds the frequent itemsets.  Per group
+they are counted level by level in the vertical (tid-list) layout: the rows
+of level k are (group, invoice, itemset) occurrences of frequent k-itemsets;
+joining them with the frequent single items of the same basket (items ordered
+after the itemset's last one) yields every candidate (k+1)-itemset occurrence
+exactly once, and one aggregation counts them.  Work per level is keyed by
+basket, so it spreads evenly; counts are exact integers and the support
+threshold is compared as basket_count / N >= s.  Each level's result is
+checkpointed to the shared folder to keep lineage short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import with_positions
 from tillroll.operators.warehouse import Warehouse
 
-# Rules from an itemset of size k take 2^k - 2 splits; larger itemsets are
-# refused instead of silently truncated.
-MAX_RULE_ITEMSET_SIZE = 40
-
 
 def basket_lines(wh: Warehouse, country: str | None = "United Kingdom") -> DataFrame:
     """(invoice_no, description) of every fact line of the country's customers.
@@ -176,6 +174,32 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _pattern_growth(baskets: DataFrame, min_support: float) -> DataFrame:
+    """Frequent itemsets of all baskets together, by MLlib's parallel FP-growth."""
+    total = baskets.count()
+    least = max(1, int(min_support * total) - 1)
+    while least <= total and least / total < min_support:
+        least += 1
+    spark = baskets.sparkSession
+    # Half a basket below the least count, so rounding can't move the threshold.
+    growth = FPGrowth(
+        itemsCol="items",
+        minSupport=min(1.0, (least - 0.5) / max(total, 1)),
+        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    if least <= total:
+        found = _checkpoint(growth.fit(baskets.select("items")).freqItemsets)
+    else:
+        found = spark.createDataFrame([], "items array<string>, freq bigint")
+    return found.select(
+        F.array_sort("items").alias("items"),
+        F.size("items").alias("size"),
+        F.col("freq").alias("basket_count"),
+        (F.col("freq") / F.lit(float(total or 1))).alias("support"),
+        F.lit(total).cast("bigint").alias("n_baskets"),
+    )
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_support: float = 0.02, group_cols: Sequence[str] = ()
 ) -> DataFrame:
@@ -184,18 +208,13 @@ def frequent_itemsets(
     Columns: group columns, items (sorted), size, basket_count, support, n_baskets.
     """
     groups = list(group_cols)
-    if groups:
-        sizes = _checkpoint(baskets.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_baskets")))
-    else:
-        total = baskets.count()
+    if not groups:
+        return _pattern_growth(baskets, float(min_support))
+    sizes = _checkpoint(baskets.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_baskets")))
 
     def frequent(counts: DataFrame) -> DataFrame:
-        if groups:
-            # One row per group on the right: bounded by the number of groups.
-            joined = counts.join(F.broadcast(sizes), groups)
-        else:
-            joined = counts.withColumn("n_baskets", F.lit(total).cast("bigint"))
-        return joined.where(
+        # One row per group on the right: bounded by the number of groups.
+        return counts.join(F.broadcast(sizes), groups).where(
             F.col("basket_count") / F.col("n_baskets").cast("double") >= F.lit(float(min_support))
         )
 
@@ -261,42 +280,46 @@ def association_rules(
 ) -> DataFrame:
     """Every split A -> C of a frequent itemset with confidence >= min_confidence.
 
-    Splits are enumerated as bit masks over the sorted itemset, both halves
-    are looked up among the itemsets (every subset of a frequent itemset is
-    frequent), and every metric comes from the integer counts, so A -> C and
-    C -> A share one lift.
+    Consequents grow item by item.  Moving an item from A to C never raises
+    the confidence, so a split below the threshold isn't grown further, and
+    the work follows the number of rules rather than of splits.  Every metric
+    comes from the integer counts, so A -> C and C -> A share one lift.
     """
     groups = list(group_cols)
-    longest = itemsets.agg(F.max("size")).first()[0]
-    if longest is not None and longest > MAX_RULE_ITEMSET_SIZE:
-        raise ValueError(
-            f"an itemset of {longest} items has 2^{longest} splits; raise min_support"
-        )
-    multi = itemsets.where(F.col("size") >= 2).select(
-        *groups, "items", "size", F.col("basket_count").alias("s_count"), "n_baskets"
-    )
-    masks = multi.select(
-        "*",
-        F.explode(
-            F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(CAST(1 AS BIGINT), size) - 2"))
-        ).alias("_mask"),
-    )
-    split = masks.select(
+    lookup = itemsets.select(*groups, "items", "basket_count")
+    antecedents = lookup.withColumnRenamed("items", "antecedents").withColumnRenamed("basket_count", "a_count")
+    consequents = lookup.withColumnRenamed("items", "consequents").withColumnRenamed("basket_count", "c_count")
+    kept = itemsets.select(
         *groups,
-        "s_count",
+        "items",
+        F.col("basket_count").alias("s_count"),
         "n_baskets",
-        F.expr("filter(items, (x, i) -> (shiftright(_mask, i) & 1) = 1)").alias("antecedents"),
-        F.expr("filter(items, (x, i) -> (shiftright(_mask, i) & 1) = 0)").alias("consequents"),
-    )
-    lookup = itemsets.select(*groups, "items", "basket_count")
-    with_a = split.join(
-        lookup.withColumnRenamed("items", "antecedents").withColumnRenamed("basket_count", "a_count"),
-        [*groups, "antecedents"],
-    )
-    with_c = with_a.join(
-        lookup.withColumnRenamed("items", "consequents").withColumnRenamed("basket_count", "c_count"),
-        [*groups, "consequents"],
+        F.col("items").alias("antecedents"),
+        F.expr("filter(items, x -> false)").alias("consequents"),
+        F.lit(-1).alias("_last"),
     )
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        longer = (
+            kept.where(F.size("antecedents") >= 2)
+            .select(*kept.columns, F.posexplode("items").alias("_at", "_item"))
+            .where(F.col("_at") > F.col("_last"))
+            .select(
+                *groups,
+                "items",
+                "s_count",
+                "n_baskets",
+                F.array_except("antecedents", F.array("_item")).alias("antecedents"),
+                F.concat("consequents", F.array("_item")).alias("consequents"),
+                F.col("_at").alias("_last"),
+            )
+        )
+        confident = longer.join(antecedents, [*groups, "antecedents"]).where(
+            F.col("s_count") / F.col("a_count") >= F.lit(float(min_confidence))
+        )
+        levels.append(_checkpoint(confident))
+        kept = levels[-1].drop("a_count")
+    with_c = reduce(DataFrame.unionByName, levels).join(consequents, [*groups, "consequents"])
     n = F.col("n_baskets").cast("double")
     s_count, a_count, c_count = (F.col(c).cast("double") for c in ("s_count", "a_count", "c_count"))
     support = s_count / n
@@ -308,7 +331,7 @@ def association_rules(
     conviction = F.when(confidence >= 1.0, F.lit(float("inf"))).otherwise((1.0 - c) / (1.0 - confidence))
     denom = F.greatest(support * (1.0 - a), a * (c - support))
     zhang = F.when(denom == 0, F.lit(0.0)).otherwise(leverage / denom)
-    rules = with_c.select(
+    return with_c.select(
         *groups,
         "antecedents",
         "consequents",
@@ -321,7 +344,6 @@ def association_rules(
         conviction.alias("conviction"),
         zhang.alias("zhangs_metric"),
     )
-    return rules.where(F.col("confidence") >= F.lit(float(min_confidence)))
 
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")

@@ -23,6 +23,7 @@ from tillroll.functions.cells import (
     parse_quantity,
 )
 from tillroll.sources.invoice_lines import CSV_COLUMNS
+from tillroll.sources.tables import store_once
 
 # CSV header -> column name used by the warehouse.
 DEFAULT_COLUMN_NAMES = {
@@ -81,11 +82,6 @@ def map_null_tokens(raw: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> Dat
     )
 
 
-# Largest list of re-delivered file names broadcast to the scan tasks; beyond
-# it the split falls back to a shuffle join on source_file.
-MAX_BROADCAST_FILES = 200_000
-
-
 def mark_redelivered(raw: DataFrame) -> DataFrame:
     """Add ``redelivered``: true for every copy of a file line but its first arrival.
 
@@ -93,41 +89,21 @@ def mark_redelivered(raw: DataFrame) -> DataFrame:
     (source_file, file_line).  Rows with the same cells on other file lines
     are separate lines and stay.
 
-    Copies come from files delivered more than once, a small share of all
-    files.  So the copy count is taken on the three key columns only, the
-    files holding copies are listed (one row per file, broadcast after a
-    size check), and only the rows of those files are joined to the copy
-    keys; every other row passes through without being shuffled.
+    Copies are found on the three key columns alone and stored, so the wide
+    rows are read once and joined to a table whose size Spark knows: a small
+    one is broadcast, and the rows aren't shuffled.
     """
-    from tillroll.session import shared_root
-
-    shared_root(raw.sparkSession)
-    keys = raw.select("source_file", "file_line", "line_id")
-    # Small (only repeated file lines) and used three times: computed once.
     copies = (
-        keys.groupBy("source_file", "file_line")
+        raw.groupBy("source_file", "file_line")
         .agg(F.min("line_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select("source_file", "file_line", "_first_id")
-        .checkpoint(eager=True)
     )
-    files = copies.select("source_file").distinct()
-    n_files = files.count()
-    if n_files == 0:
-        return raw.withColumn("redelivered", F.lit(False))
-    listed = F.broadcast(files) if n_files <= MAX_BROADCAST_FILES else files
-    single = raw.join(listed, "source_file", "left_anti").withColumn("redelivered", F.lit(False))
-    repeated = (
-        raw.join(listed, "source_file", "left_semi")
-        .join(copies, ["source_file", "file_line"], "left")
-        .withColumn(
-            "redelivered",
-            F.coalesce(F.col("line_id") != F.col("_first_id"), F.lit(False)),
-        )
-        .drop("_first_id")
+    copies = store_once(copies, "repeated-lines")
+    redelivered = F.coalesce(F.col("line_id") != F.col("_first_id"), F.lit(False))
+    return raw.join(copies, ["source_file", "file_line"], "left").select(
+        *raw.columns, redelivered.alias("redelivered")
     )
-    order = [*raw.columns, "redelivered"]
-    return single.select(*order).unionByName(repeated.select(*order))
 
 
 def dedupe_redelivered_lines(raw: DataFrame) -> DataFrame:

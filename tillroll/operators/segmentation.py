@@ -127,27 +127,25 @@ def _fit_kmeans(points: DataFrame, k: int, seed: int):
     return model
 
 
-def kmeans_model(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 3):
-    """Best of ``starts`` Euclidean k-means fits (k-means|| starts, Lloyd to a fixed point).
-
-    tol=0 runs Lloyd's iterations until no centre moves, so every customer
-    ends nearest to the mean of its own cluster.  Points are hashed by
-    customer and cached once for all starts; the caller unpersists them.
-    """
-    assembled = (
+def feature_points(scaled: DataFrame) -> DataFrame:
+    """Feature vectors, spread by customer and cached; the caller unpersists them."""
+    return (
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
         .transform(scaled)
         .select("customer_id", "features")
         .repartition("customer_id")
         .persist()
     )
-    best = None
-    for i in range(starts):
-        model = _fit_kmeans(assembled, k, seed + i)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best[0], assembled
+
+
+def kmeans_model(points: DataFrame, k: int = 4, seed: int = 42, starts: int = 3):
+    """Best of ``starts`` Euclidean k-means fits (k-means|| starts, Lloyd to a fixed point).
+
+    tol=0 runs Lloyd's iterations until no centre moves, so every customer
+    ends nearest to the mean of its own cluster.
+    """
+    models = [_fit_kmeans(points, k, seed + i) for i in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def distinct_points(scaled: DataFrame, at_most: int) -> int:
@@ -169,29 +167,35 @@ def kmeans_clusters(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int =
     usable = distinct_points(scaled, k)
     if usable <= 1:
         return scaled.select("customer_id", F.lit(0).cast("int").alias("cluster"))
-    model, assembled = kmeans_model(scaled, usable, seed, starts)
+    points = feature_points(scaled)
     try:
-        assigned = model.transform(assembled).select(
+        assigned = kmeans_model(points, usable, seed, starts).transform(points).select(
             "customer_id", F.col("cluster").cast("int").alias("cluster")
         )
         return assigned.checkpoint(eager=True)
     finally:
-        assembled.unpersist()
+        points.unpersist()
 
 
 def cluster_count_sweep(scaled: DataFrame, ks: Sequence[int] = (3, 4, 5, 6), seed: int = 42) -> DataFrame:
     """Fit quality per cluster count: inertia and the smallest and largest cluster.
 
-    Counts larger than the number of distinct points are skipped.
+    With fewer distinct points than k, the row of k describes one cluster per
+    distinct point.  Without customers there are no rows.
     """
     rows = []
-    for k in ks:
-        if distinct_points(scaled, k) < k or k < 2:
-            continue
-        model, assembled = kmeans_model(scaled, k, seed)
-        assembled.unpersist()
-        sizes = [s for s in model.summary.clusterSizes if s > 0]
-        rows.append((int(k), float(model.summary.trainingCost), int(min(sizes)), int(max(sizes))))
+    points = feature_points(scaled)
+    try:
+        usable = distinct_points(scaled, max(ks))
+        for k in ks if usable else ():
+            if min(k, usable) == 1:
+                inertia, sizes = 0.0, [points.count()]
+            else:
+                summary = kmeans_model(points, min(k, usable), seed).summary
+                inertia, sizes = summary.trainingCost, summary.clusterSizes
+            rows.append((int(k), float(inertia), int(min(sizes)), int(max(sizes))))
+    finally:
+        points.unpersist()
     return scaled.sparkSession.createDataFrame(
         rows, "k int, inertia double, smallest_cluster bigint, largest_cluster bigint"
     )

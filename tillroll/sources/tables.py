@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from tillroll.session import shared_root
+
 
 def table_location(root: str, name: str) -> str:
     return os.path.join(root, name)
@@ -22,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(root, name))
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared storage and read it back.
+
+    Cuts the lineage, and joins see the table's true size.
+    """
+    path = os.path.join(shared_root(df.sparkSession), "tillroll", "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Digest of the files under ``path`` (name, size, modification time).
 

@@ -39,6 +39,8 @@ from tillroll.session import ensure_utc
 from tillroll.sources.invoice_lines import RAW_LINES_SCHEMA
 
 LATE_AFTER = "INTERVAL 48 HOURS"
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_TRIGGER = 1000
 
 
 @dataclass(frozen=True)
@@ -99,14 +101,16 @@ def _batches(spark: SparkSession, layout: IngestLayout, name: str, after: int |
     return df.where(F.col("batch_id") <= upto).drop("batch_id")
 
 
-def _state(spark: SparkSession, layout: IngestLayout, name: str, upto: int) -> DataFrame | None:
-    """All rows of ``name`` from batches up to ``upto``: the last snapshot plus later batches.
+def _state(
+    spark: SparkSession, layout: IngestLayout, name: str, upto: int, batch_id: int
+) -> DataFrame | None:
+    """All rows of ``name`` from batches up to ``upto``, as batch ``batch_id`` sees them.
 
-    Without a readable snapshot (none written yet) every batch folder is read.
+    They are the last snapshot that an earlier batch wrote plus later batches; a
+    replayed batch thus never reads the snapshot it is about to replace.  Without
+    a readable snapshot (none written yet) every batch folder is read.
     """
-    snap_id = layout.last_snapshot_before(upto + 1)
-    if snap_id is not None and snap_id == upto:
-        snap_id = layout.last_snapshot_before(upto)
+    snap_id = layout.last_snapshot_before(batch_id)
     snapshot = None
     if snap_id is not None:
         try:
@@ -120,7 +124,7 @@ def _state(spark: SparkSession, layout: IngestLayout, name: str, upto: int) -> D
 
 
 def _earlier(spark: SparkSession, layout: IngestLayout, name: str, batch_id: int) -> DataFrame | None:
-    return _state(spark, layout, name, batch_id - 1) if batch_id > 0 else None
+    return _state(spark, layout, name, batch_id - 1, batch_id) if batch_id > 0 else None
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def compact_state(spark: SparkSession, layout: IngestLayout, batch_id: int) -> N
     if (batch_id + 1) % layout.compact_every != 0:
         return
     for name, merge in COMPACTED:
-        state = _state(spark, layout, name, batch_id)
+        state = _state(spark, layout, name, batch_id, batch_id)
         if state is not None:
             merge(state).write.mode("overwrite").parquet(layout.snapshot(name, batch_id))
 
@@ -224,13 +228,19 @@ def flag_redelivered(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
         return marked
     files = marked.select("source_file").distinct()
     # Only ranges of this batch's files matter; the join key is the file name.
+    # Stored ranges of a file don't overlap, so a line hits one at most.
     relevant = seen.join(files, "source_file", "left_semi")
     hit = (F.col("m.source_file") == F.col("s.source_file")) & F.col("m.file_line").between(
         F.col("s.lo"), F.col("s.hi")
     )
-    fresh = marked.alias("m").join(relevant.alias("s"), hit, "left_anti")
-    repeat = marked.alias("m").join(relevant.alias("s"), hit, "left_semi")
-    return fresh.unionByName(repeat.withColumn("redelivered", F.lit(True)))
+    return (
+        marked.alias("m")
+        .join(relevant.alias("s"), hit, "left")
+        .select(
+            *[F.col(f"m.{c}") for c in batch.columns],
+            (F.col("m.redelivered") | F.col("s.lo").isNotNull()).alias("redelivered"),
+        )
+    )
 
 
 def hourly_parts(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -255,13 +265,16 @@ def daily_delta(clean: DataFrame) -> DataFrame:
 
 
 def customer_delta(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("customer_id").agg(
-        F.min("line_id").alias("first_line_id"),
-        F.min_by("country", "line_id").alias("country"),
-        F.min("invoice_date").alias("first_invoice_date"),
-        F.max("invoice_date").alias("last_invoice_date"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("line_revenue").alias("monetary"),
+    # A plain aggregation per customer and country leaves few rows for the
+    # first-seen country, whose text values need a sort.
+    return merge_customers(
+        clean.groupBy("customer_id", "country").agg(
+            F.min("line_id").alias("first_line_id"),
+            F.min("invoice_date").alias("first_invoice_date"),
+            F.max("invoice_date").alias("last_invoice_date"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("line_revenue").alias("monetary"),
+        )
     )
 
 
@@ -306,7 +319,7 @@ def process_batch(batch: DataFrame, batch_id: int, layout: IngestLayout) -> None
     _write(parts, layout, "hourly_parts", batch_id)
     _write(late, layout, "hourly_late", batch_id)
     _write(daily_delta(clean), layout, "daily_deltas", batch_id)
-    touched = _state(spark, layout, "daily_deltas", batch_id)
+    touched = _state(spark, layout, "daily_deltas", batch_id, batch_id)
     days = daily_delta(clean).select("full_date")
     _write(sum_daily(touched.join(days, "full_date", "left_semi")), layout, "daily_updates", batch_id)
     _write(customer_delta(clean), layout, "customer_deltas", batch_id)
@@ -321,7 +334,7 @@ def run_ingest(
     spark: SparkSession,
     lines_path: str,
     root: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     compact_every: int = 20,
 ) -> IngestLayout:
     """Process every available file, then stop (restartable: resumes from the checkpoint)."""
