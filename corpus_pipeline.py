@@ -14,12 +14,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Drop documents that importance resampling rejects as unlike the trusted ones."""
     let_workers_import(spark)
     model = importance.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = docs.withColumn("log_weight", model.log_weight(F.col("doc_id"), F.col("text"))).withColumn(
-        "selection_score", importance.selection_score(F.col("log_weight"), "doc_id")
+    weighed = docs.select(
+        F.struct("*").alias("doc"), "doc_id", model.log_weight(F.col("doc_id"), F.col("text")).alias("log_weight")
     )
-    scores = stored(scored.select("log_weight", "selection_score"), "importance")
-    cut = importance.sample_cut(scores, model.target_share)
-    return scored.where(F.col("selection_score") >= cut).select(docs.columns)
+    # Whole rows are stored with their scores, so that no text is weighed again for the cut.
+    scored = stored(
+        weighed.select("doc", "log_weight", importance.selection_score(F.col("log_weight"), "doc_id").alias("selection_score")),
+        "importance",
+    )
+    cut = importance.sample_cut(scored, model.target_share)
+    return scored.where(F.col("selection_score") >= cut).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,10 +10,7 @@ Gumbel noise is added to the log weights and the k largest sums are kept.
 from __future__ import annotations
 
 import math
-import re
-import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,19 +18,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
 _BUCKETS = 1 << 16  # shared by words and word pairs
 _SMOOTHING = 25.0  # counts added to both models
 
 
-@lru_cache(maxsize=150_000)
-def _word_hash(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "replace"))
+# Bytes by what they belong to: 0 white space, 2 ASCII signs, 1 words (other scripts too).
+_KINDS = np.full(256, 2, np.int8)
+_KINDS[128:] = 1
+_KINDS[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz")] = 1
+_KINDS[list(b" \t\n\v\f\r")] = 0
+_VALUES = np.where(_KINDS > 0, np.arange(1, 257), 0).astype(np.uint64)
+# A byte's weight depends on its place in the word; weights repeat after _PLACES (a power of 2) bytes.
+_PLACES = 1024
+_WEIGHTS = np.random.default_rng(11).integers(1, 1 << 62, _PLACES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_WORDS_AT_ONCE = 100_000
+
+
+def _word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of every run of word bytes or of signs."""
+    codes = np.frombuffer(data, np.uint8)
+    kinds = _KINDS[codes]
+    starts = np.flatnonzero((np.diff(kinds, prepend=np.int8(0)) != 0) & (kinds > 0))
+    ends = np.append(starts[1:], len(codes))
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(at, at + _WORDS_AT_ONCE)
+        first, last = starts[part], ends[part]
+        places = np.arange(first[0], last[-1]) - np.repeat(first, last - first)
+        weighed = _VALUES[codes[first[0] : last[-1]]] * _WEIGHTS[places & (_PLACES - 1)]
+        hashes[part] = np.add.reduceat(weighed, first - first[0])
+    return hashes ^ (hashes >> np.uint64(32))
 
 
 def features(text: str) -> np.ndarray:
     """Buckets of the words, signs and neighbouring pairs of a text."""
-    ids = np.fromiter(map(_word_hash, _TOKEN.findall(text)), np.uint64)
+    ids = _word_hashes(text.encode("utf-8", "surrogatepass"))
     pairs = ids[:-1] * np.uint64(0x9E3779B97F4A7C15) + ids[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
     both = np.concatenate([ids * np.uint64(0xFF51AFD7ED558CCD), pairs])
     return (both >> np.uint64(48)).astype(np.int64)
@@ -91,10 +110,11 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", max_labels: int
         counts = np.zeros((2, _BUCKETS), np.int64)
         for batch in batches:
             for doc_id, content in zip(batch["doc_id"], batch["content"]):
-                seen = np.bincount(features(content or ""), minlength=_BUCKETS)
-                counts[1] += seen
+                # Short texts have few buckets, so only those are touched.
+                at, seen = np.unique(features(content or ""), return_counts=True)
+                counts[1, at] += seen
                 if doc_id in good:
-                    counts[0] += seen
+                    counts[0, at] += seen
         used = np.flatnonzero(counts[1])
         yield pd.DataFrame({"bucket": used, "target": counts[0][used], "raw": counts[1][used]})
 
