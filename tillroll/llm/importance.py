@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKETS = 1 << 16  # shared by words and word pairs
-_SMOOTHING = 25.0  # counts added to both models
+# Counts added to both models; chosen on held-out labels, where less loses good documents of small corpora.
+_SMOOTHING = 150.0
 
 
 # Bytes by what they belong to: 0 white space, 2 ASCII signs, 1 words (other scripts too).
