@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.storage import stored
 
@@ -26,17 +27,14 @@ RECORD_SCHEMA = """record_id string, record_type string, capture_id bigint, url
 payload_digest string, refers_to_id string, payload binary"""
 
 
+@F.arrow_udf(T.StringType())
+def _base32(hex_digests: pa.Array) -> pa.Array:
+    return pa.array([d and base64.b32encode(bytes.fromhex(d)).decode() for d in hex_digests.to_pylist()], pa.string())
+
+
 def base32_digest(payload: Column) -> Column:
-    """SHA-1 of a binary or string column as 32 base32 letters, the form WARC headers use."""
-    bits = F.concat(
-        *[F.lpad(F.conv(F.substring(F.sha1(payload), 1 + 10 * i, 10), 16, 2), 40, "0") for i in range(4)]
-    )
-    alphabet = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-    letters = F.transform(
-        F.sequence(F.lit(0), F.lit(31)),
-        lambda i: F.substring(alphabet, F.conv(F.substring(bits, i * 5 + 1, F.lit(5)), 2, 10).cast("int") + 1, F.lit(1)),
-    )
-    return F.array_join(letters, "")
+    """SHA-1 of a binary or string column as 32 base32 letters, the form WARC headers use; null for null."""
+    return _base32(F.sha1(payload))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
