@@ -9,6 +9,8 @@ from tillroll.llm import importance, mixing, personal_data, signature_tree
 from tillroll.llm.queries import tokenizer
 from tillroll.llm.storage import let_workers_import, stored
 
+_BLOCK_ROWS = 16  # documents of one source that stay together in the mix
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that importance resampling rejects as unlike the trusted ones."""
@@ -53,14 +55,22 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents in an order whose every stretch holds the sources in their target shares."""
-    return mixing.in_mix_order(mixing.mix_sources(docs)).select(docs.columns)
+    """Put the documents in an order whose every stretch holds the sources in their target shares.
+
+    ``position`` names that order, since tables read from several files lose the order of their rows.
+    """
+    mixed = mixing.in_mix_order(mixing.mix_sources(docs, block_rows=_BLOCK_ROWS))
+    position = F.col("slot") * _BLOCK_ROWS + F.col("place_in_block")
+    return mixed.withColumn("position", position.cast("bigint")).select(*docs.columns, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, as packed little-endian unsigned 32-bit integers."""
+    """Token ids of every document, as packed little-endian unsigned 32-bit integers.
+
+    Sorted by ``position`` the documents are in mix order.
+    """
     ids = tokenizer(spark).encode(F.col("text"))
-    return docs.select("doc_id", "source", "lang", ids.alias("ids")).withColumn(
+    return docs.select("position", "doc_id", "source", "lang", ids.alias("ids")).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("bigint")
     )
 
