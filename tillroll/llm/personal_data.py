@@ -37,6 +37,7 @@ _CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,}+"
 _KNOWN_KEY = "^(?:AKIA[0-9A-Z]{12,}|[0-9a-f]{32,})$"
 
 _SPANS = "array<struct<start: int, end: int, value: string>>"
+_NAMED = "array<struct<kind: string, start: int, end: int>>"
 
 
 def _matches(text: Column, gate: str, form: str) -> Column:
@@ -118,38 +119,47 @@ def _candidates(text: Column, base: Column) -> Column:
     )
 
 
-def learn_contexts(
-    found: DataFrame,
-    rounds: int = 3,
-    min_score: float = 0.5,
-    min_values: int = 3,
-    max_contexts: int = 500,
-) -> list[str]:
-    """Contexts after which an identifier-like word is personal data.
-
-    ``found`` has ``_text``, ``_base`` and ``_words`` as made by
-    ``find_personal_data``.  Each round scores a context by the mean score of
-    the distinct values that follow it, then lifts each value to its best
-    context's score.  Seeds keep the score 1.  The ``max_contexts`` best are
-    used, as is usual for bootstrapping; they are all that reaches the driver.
+def _marks(docs: DataFrame) -> DataFrame:
+    """One row for each span found by form (``seed`` 1) and each candidate of ``_text``.
+
+    ``seed`` of a candidate is 1 if it is a key of a well-known form, else 0.
     """
-    seeds = F.concat(*[F.col(f"_base.{k}") for k in KINDS])
+    found = (
+        docs.where(F.col("_text").rlike("[0-9@]"))
+        .withColumn("_base", find_by_form(F.col("_text")))
+        .withColumn("_words", _candidates(F.col("_text"), F.col("_base")))
+    )
 
-    def edges(spans: Column, seed: Column) -> DataFrame:
-        return found.select("_text", F.explode(spans).alias("s")).select(
-            _context(F.col("_text"), F.col("s.start")).alias("context"),
-            F.xxhash64("s.value").alias("value"),
-            seed.cast("double").alias("seed"),
+    def listed(spans: Column, is_word: bool, seed) -> Column:
+        return F.transform(
+            spans,
+            lambda s: F.struct(
+                s["start"].alias("start"),
+                s["end"].alias("end"),
+                F.xxhash64(s["value"]).alias("value"),
+                F.lit(is_word).alias("is_word"),
+                seed(s).cast("double").alias("seed"),
+            ),
         )
 
-    graph = (
-        edges(seeds, F.lit(1))
-        .unionAll(edges(F.col("_words"), F.col("s.value").rlike(_KNOWN_KEY)))
-        .where(F.length(F.btrim("context")) > 0)
-        .groupBy("context", "value")
-        .agg(F.max("seed").alias("seed"))
+    by_form = listed(F.concat(*[F.col(f"_base.{k}") for k in KINDS]), False, lambda s: F.lit(1))
+    words = listed(F.col("_words"), True, lambda s: s["value"].rlike(_KNOWN_KEY))
+    return found.select("_text", "_digest", F.explode(F.concat(by_form, words)).alias("s")).select(
+        "_digest", "s.*", _context(F.col("_text"), F.col("s.start")).alias("context")
+    )
+
+
+def learn_contexts(marks: DataFrame, rounds: int = 3, min_score: float = 0.5, min_values: int = 3) -> DataFrame:
+    """Every context after which an identifier-like word is personal data, in column ``context``.
+
+    ``marks`` has ``context``, ``value`` and ``seed``.  Each round scores a context
+    by the mean score of the distinct values that follow it, then lifts each
+    value to its best context's score.  Seeds keep the score 1.
+    """
+    graph = stored(
+        marks.where(F.length(F.btrim("context")) > 0).groupBy("context", "value").agg(F.max("seed").alias("seed")),
+        "contexts",
     )
-    graph = stored(graph, "contexts")
     scored = graph.withColumn("score", F.col("seed"))
     for _ in range(rounds):
         contexts = scored.groupBy("context").agg(
@@ -167,12 +177,7 @@ def learn_contexts(
         scored = graph.join(stored(values, "value-scores"), F.col("value") == F.col("_value"), "left").select(
             "context", "value", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score")
         )
-    best = (
-        contexts.where((F.col("trust") >= min_score) & (F.col("values") >= min_values))
-        .orderBy(F.desc(F.col("trust") * F.log("values")), "context")
-        .limit(max_contexts)
-    )
-    return [r["context"] for r in best.collect()]
+    return contexts.where((F.col("trust") >= min_score) & (F.col("values") >= min_values)).select("context")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -183,30 +188,31 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     from all documents; a column ``spans`` of ``docs`` is replaced.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    contexts = learn_contexts(
-        docs.select(content.alias("_text"))
-        .where(F.col("_text").rlike("[0-9@]"))
-        .withColumn("_base", find_by_form(F.col("_text")))
-        .withColumn("_words", _candidates(F.col("_text"), F.col("_base")))
+    marks = stored(_marks(docs.select(content.alias("_text"), F.md5(content).alias("_digest"))), "marks")
+    trusted = learn_contexts(marks).withColumnRenamed("context", "_context")
+    # Equal texts have equal spans, so a set per digest serves all copies.
+    learned = (
+        marks.where("is_word")
+        .join(trusted, F.col("context") == F.col("_context"), "left")
+        .where("seed = 1 or _context is not null")
+        .groupBy("_digest")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_learned"))
+        .withColumnRenamed("_digest", "_of")
     )
-    known = F.array(*[F.lit(c) for c in contexts]).cast("array<string>")
 
     def named(kind: str, spans: Column) -> Column:
         return F.transform(
             spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
         )
 
-    learned = F.filter(
-        _candidates(content, F.col("_base")),
-        lambda s: s["value"].rlike(_KNOWN_KEY) | F.array_contains(known, _context(content, s["start"])),
-    )
     return (
         docs.drop("spans")
         .withColumn("_base", find_by_form(F.col(text)))
-        .withColumn(
-            "spans", F.concat(*[named(k, F.col(f"_base.{k}")) for k in KINDS], named(LEARNED, learned))
-        )
-        .drop("_base")
+        .withColumn("_by_form", F.concat(*[named(k, F.col(f"_base.{k}")) for k in KINDS]))
+        .withColumn("_digest", F.md5(content))
+        .join(stored(learned, "learned").hint("merge"), F.col("_digest") == F.col("_of"), "left")
+        .withColumn("spans", F.concat("_by_form", F.coalesce(named(LEARNED, F.col("_learned")), F.array().cast(_NAMED))))
+        .drop("_base", "_by_form", "_digest", "_of", "_learned")
     )
 
 
