@@ -36,12 +36,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """
     let_workers_import(spark)
     found = signature_tree.join_similar(docs)
+    # An id may stand for several texts, of which only some are near copies.
     dropped = stored(
-        found.where("doc_id <> component_id").select("doc_id").distinct().withColumnRenamed("doc_id", "_dropped"),
+        found.where("doc_id <> component_id")
+        .select(F.col("doc_id").alias("_dropped"), F.col("text_hash").alias("_dropped_text"))
+        .distinct(),
         "near-copies",
     )
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    left = docs.join(dropped.hint("merge"), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    left = docs.join(
+        dropped.hint("merge"), (F.col("doc_id") == F.col("_dropped")) & (text_hash == F.col("_dropped_text")), "left_anti"
+    )
     if repeated.isEmpty():
         return left
     return left.where("doc_id is null").unionAll(left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]))
