@@ -43,6 +43,10 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
+# What stands in these is no markup: only their own closing tag ends them.
+_RAW_END = {
+    name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in "script style textarea title iframe".split()
+}
 _NOT_TEXT = set("script style noscript template svg head title textarea select iframe object canvas".split())
 _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small
@@ -93,9 +97,13 @@ def text_blocks(page: str) -> list[tuple[str, str, int, int]]:
         parts.clear()
         linked.clear()
 
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         text, at = page[at : tag.start()], tag.end()
         name = (tag[2] or "").lower()
+        if name in _RAW_END and not tag[1] and not tag[3].endswith("/"):
+            end = _RAW_END[name].search(page, at)
+            at = end.end() if end else len(page)
+            name = ""
         if skip:
             skip = "" if tag[1] and name == skip else skip
             continue
