@@ -12,6 +12,8 @@ Positions count Unicode code points from 0; ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,16 @@ _FORMS = {
     "card": (r"(?:[0-9][ -]?){15}[0-9]", r"[0-9](?:[ -]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-# A word of letters and digits that may be an identifier, and keys of a well-known form.
-_CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,}+"
+# What may be an identifier: groups of letters and digits, joined by single signs, or by
+# single spaces before groups of digits.  Letters alone count only as a short part of it.
+_GROUP = "(?=[A-Za-z]*+[0-9])[A-Za-z0-9]++"
+_CANDIDATE = (
+    rf"(?<![A-Za-z0-9])(?:[A-Z]{{1,5}}+[-./])*+{_GROUP}"
+    rf"(?:[-./](?:[A-Za-z]{{1,5}}+[-./])*+{_GROUP}|\x20[0-9]{{2,}}+(?![A-Za-z0-9]))*+"
+)
+# Shorter numbers are mostly years, prices and amounts, which follow trusted words by chance.
+_LEAST_SIGNS = 6
+# Keys of a well-known form.
 _KNOWN_KEY = "^(?:AKIA[0-9A-Z]{12,}|[0-9a-f]{32,})$"
 
 _SPANS = "array<struct<start: int, end: int, value: string>>"
@@ -107,15 +117,40 @@ def _context(text: Column, start: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(word), "[0-9]", "0"), r"\s+", " ")
 
 
-def _candidates(text: Column, base: Column) -> Column:
-    """Identifier-like words outside the spans found by form."""
-    words = F.filter(
-        _matches(text, "[0-9]", _CANDIDATE), lambda s: F.length(_digits(s["value"])) >= 2
+def _replace_spans(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """Text with ``mark(span, end of those before)`` for every span; structs in ``spans`` begin with start and end."""
+
+    def cut(state: Column, s: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        return F.struct(
+            F.greatest(state["at"], s["end"]).alias("at"),
+            F.concat(state["parts"], F.array(F.concat(gap, mark(s, state["at"])))).alias("parts"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    replaced = F.aggregate(
+        F.array_sort(spans),
+        start,
+        cut,
+        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
+def _blank(text: Column, base: Column) -> Column:
+    """Text of the same length with line ends in place of the spans found by form."""
+    spans = F.concat(*[base[k] for k in KINDS])
+    return _replace_spans(
+        text, spans, lambda s, at: F.repeat(F.lit("\n"), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0)))
     )
-    taken = F.concat(*[base[k] for k in KINDS])
+
+
+def _candidates(text: Column) -> Column:
+    """Possible identifiers of a text without the spans found by form."""
     return F.filter(
-        words,
-        lambda w: ~F.exists(taken, lambda t: (t["start"] < w["end"]) & (w["start"] < t["end"])),
+        _matches(text, "[0-9]", _CANDIDATE),
+        lambda s: (F.length(_digits(s["value"])) >= 2)
+        & (F.length(F.regexp_replace(s["value"], "[^A-Za-z0-9]", "")) >= _LEAST_SIGNS),
     )
 
 
@@ -127,7 +162,8 @@ def _marks(docs: DataFrame) -> DataFrame:
     found = (
         docs.where(F.col("_text").rlike("[0-9@]"))
         .withColumn("_base", find_by_form(F.col("_text")))
-        .withColumn("_words", _candidates(F.col("_text"), F.col("_base")))
+        .withColumn("_free", _blank(F.col("_text"), F.col("_base")))
+        .withColumn("_words", _candidates(F.col("_free")))
     )
 
     def listed(spans: Column, is_word: bool, seed) -> Column:
@@ -218,24 +254,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def mask_spans(text: Column, spans: Column) -> Column:
     """Text with every span replaced by its kind in angle brackets; overlaps are masked once."""
-    in_order = F.array_sort(
-        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    )
-
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        mark = F.concat(gap, F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        inside = s["start"] < state["at"]
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(inside, state["parts"]).otherwise(F.concat(state["parts"], F.array(mark))).alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(
-        in_order,
-        start,
-        cut,
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
+    placed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return _replace_spans(
+        text,
+        placed,
+        lambda s, at: F.when(s["start"] < at, "").otherwise(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))),
     )
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
