@@ -65,6 +65,11 @@ def _line_words(line: Column) -> Column:
     return F.size(F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
 
 
+def _line_hash(line: Column) -> Column:
+    normal = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]", "0"), r"[\x20\x09-\x0D]+", " ")
+    return F.xxhash64(F.btrim(normal))
+
+
 def common_lines(docs: DataFrame, min_documents: int, min_share: float) -> tuple[DataFrame, DataFrame]:
     """Lines of each document, and those that too many documents of a host share.
 
@@ -72,10 +77,9 @@ def common_lines(docs: DataFrame, min_documents: int, min_share: float) -> tuple
     64-bit hash.  Exact copies of a text count as one document, so a text is
     not held against itself.
     """
-    normal = F.regexp_replace(F.regexp_replace(F.lower("line"), "[0-9]", "0"), r"[\x20\x09-\x0D]+", " ")
     lines = (
         docs.select("host", "digest", F.explode(F.split("text", "\n")).alias("line"))
-        .select("host", "digest", F.xxhash64(F.btrim(normal)).alias("line_hash"), _line_words(F.col("line")).alias("words"))
+        .select("host", "digest", _line_hash(F.col("line")).alias("line_hash"), _line_words(F.col("line")).alias("words"))
         .where("words > 0")
         .groupBy("host", "digest", "line_hash")
         .agg(F.max("words").alias("words"), F.count(F.lit(1)).alias("times"))
@@ -113,9 +117,10 @@ def apply_quality_rules(
     such lines.  Null text counts as empty, a null host is a host of its own.
 
     Adds the counts in ``COUNTS``, ``base_failed``, ``n_common_words`` (words in
-    removed lines) and ``kept``; columns with these names are replaced.
+    removed lines), ``kept`` and ``own_text`` (the text without such lines, null
+    for null); columns with these names are replaced.
     """
-    added = [*COUNTS, "base_failed", "n_common_words", "kept"]
+    added = [*COUNTS, "base_failed", "n_common_words", "kept", "own_text"]
     content = F.coalesce(F.col(text), F.lit(""))
     digest = F.md5(content)
     lines, common = common_lines(
@@ -129,8 +134,11 @@ def apply_quality_rules(
             (F.col("line_hash") == F.col("_l")) & F.col("host").eqNullSafe(F.col("_h")),
         )
         .groupBy("host", "digest")
-        .agg(F.sum(F.col("words") * F.col("times")).cast("bigint").alias("n_common_words"))
-        .select(F.col("host").alias("_host"), F.col("digest").alias("_of"), "n_common_words")
+        .agg(
+            F.sum(F.col("words") * F.col("times")).cast("bigint").alias("n_common_words"),
+            F.collect_list("line_hash").alias("_common"),
+        )
+        .select(F.col("host").alias("_host"), F.col("digest").alias("_of"), "n_common_words", "_common")
     )
     judged = (
         docs.drop(*added)
@@ -144,10 +152,12 @@ def apply_quality_rules(
     )
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     left = words - F.col("n_common_words")
+    own_lines = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_common", _line_hash(line)))
     return (
         judged.select("*", "_counts.*")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
         .withColumn("base_failed", (words < min_words) | (repeated > max_repeat_share * words))
         .withColumn("kept", ~F.col("base_failed") & (left >= min_words) & (left >= min_left * words))
-        .drop("_counts", "_digest", "_of", "_host")
+        .withColumn("own_text", F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(own_lines, "\n")))
+        .drop("_counts", "_digest", "_of", "_host", "_common")
     )

@@ -122,7 +122,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition counts of every document and the verdict of the line rules."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return line_rules.apply_quality_rules(docs).drop("text", "source")
+    return line_rules.apply_quality_rules(docs).drop("text", "source", "own_text")
 
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
