@@ -88,9 +88,11 @@ def common_lines(docs: DataFrame, min_documents: int, min_share: float) -> tuple
     hosts = lines.select("host", "digest").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     counted = lines.groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("documents"))
     counted = counted.where(F.col("documents") >= min_documents)
+    # Beyond the size where both limits meet, the limit grows with the root of the host's texts.
+    growth = F.sqrt(F.greatest(F.lit(1.0), F.col("texts") * min_share / max(min_documents, 1)))
     common = (
         counted.join(hosts, counted["host"].eqNullSafe(hosts["host"]))
-        .where(F.col("documents") >= min_share * F.col("texts"))
+        .where(F.col("documents") >= min_documents * growth)
         .select(counted["host"], "line_hash", "documents")
     )
     return lines, stored(common, "common-lines")
@@ -111,8 +113,10 @@ def apply_quality_rules(
     A document fails the base rules (``base_failed``) with fewer than
     ``min_words`` words, or when more than ``max_repeat_share`` of its words lie
     in repeated five-word windows.  A line that at least ``min_documents``
-    different texts of one host contain, and at least ``min_share`` of that
-    host's texts, is boilerplate.  A document is rejected as depleted when less
+    different texts of one host contain is boilerplate.  In hosts so large that
+    these are less than ``min_share`` of the texts, the number needed grows with
+    the square root of the host's size: chance repeats stay, and what thousands
+    of texts share is found in a host of any size.  A document is rejected as depleted when less
     than ``min_left`` of its words, or fewer than ``min_words``, remain without
     such lines.  Null text counts as empty, a null host is a host of its own.
 
