@@ -5,6 +5,8 @@ strings in it.  Equal windows share that value wherever they stand, so a
 window needs comparing only with those filed under the same one, and
 values that occur once rule out most of a corpus before any text moves.
 Neighbouring windows mostly share their value too and travel as one piece.
+Where a value has very many pieces, as when countless texts share a passage,
+the hashes of its windows are counted instead, so no task needs all of them.
 """
 
 from __future__ import annotations
@@ -70,20 +72,62 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     return np.split(uses[numbers] > 1, np.cumsum([len(h) for h in hashes])[:-1])
 
 
+def windows_filed_under(data: bytes, length: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Value, hash and start of every window filed under one of ``values``."""
+    value, first, last = pieces(data, length)
+    of_window = np.repeat(value, last - first + 1)
+    starts = np.flatnonzero(np.isin(of_window, values))
+    return of_window[starts], _hashes(data, length).view(np.int64)[starts], starts
+
+
 def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Maximal runs of bytes covered by windows at sorted ``starts``."""
     breaks = np.flatnonzero(np.diff(starts) > length) + 1
     return [(int(r[0]), int(r[-1]) + length) for r in np.split(starts, breaks) if len(r)]
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+def _count_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Repeated stretches (``text_hash``, ``start``, ``end``) among the windows filed under each text's ``common`` values."""
+
+    def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, body, common in zip(batch["text_hash"], batch["content"], batch["common"]):
+                value, window, start = windows_filed_under(body.encode(), length, common)
+                yield pd.DataFrame({"text_hash": name, "value": value, "window": window, "start": start})
+
+    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
+    def runs_of(starts: pa.Array) -> pa.Array:
+        rows = [_runs(np.sort(s.values.to_numpy()), length) for s in starts]
+        return pa.array(
+            [[{"start": a, "end": b} for a, b in runs] for runs in rows],
+            pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
+        )
+
+    windows = stored(
+        texts.select("text_hash", "content", "common").mapInPandas(
+            cut_windows, "text_hash bigint, value bigint, window bigint, start bigint"
+        ),
+        "common-windows",
+    )
+    repeated = windows.groupBy("value", "window").count().where("count > 1").select("value", "window")
+    return (
+        windows.join(stored(repeated, "repeated-windows").hint("merge"), ["value", "window"])
+        .groupBy("text_hash")
+        .agg(F.collect_list("start").alias("starts"))
+        .select("text_hash", F.explode(runs_of("starts")).alias("run"))
+        .select("text_hash", "run.start", "run.end")
+    )
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, group_pieces: int = 1000) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts elsewhere.
 
     Strings are judged on the input, the same document included, and may
     overlap; they never cross documents.  Null text counts as empty.  Adds
     ``removed`` (array of start and end, in UTF-8 bytes) and ``kept`` (the other
     bytes), replacing columns with these names.  Texts with exact copies are
-    removed whole, so only one of them is compared with the rest.
+    removed whole, so only one of them is compared with the rest.  Of values with
+    more than ``group_pieces`` pieces the windows are counted one by one.
     """
     content = F.coalesce(F.col(text), F.lit(""))
 
@@ -97,9 +141,17 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
         seen.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"), F.first("values").alias("values")), "texts"
     )
     values = seen.select("text_hash", F.explode("values").alias("value"))
-    shared = stored(values.groupBy("value").count().where("count > 1").select("value"), "shared-values")
+    shared = stored(
+        values.groupBy("value").count().where("count > 1").select("value", (F.col("count") > group_pieces).alias("many")),
+        "shared-values",
+    )
     wanted = stored(
-        values.join(shared.hint("merge"), "value").groupBy("text_hash").agg(F.collect_set("value").alias("wanted")),
+        values.join(shared.hint("merge"), "value")
+        .groupBy("text_hash")
+        .agg(
+            F.collect_set(F.when(~F.col("many"), F.col("value"))).alias("wanted"),
+            F.collect_set(F.when(F.col("many"), F.col("value"))).alias("common"),
+        ),
         "wanted-values",
     )
 
@@ -136,15 +188,19 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
         ]
         return pd.DataFrame(rows, columns=["text_hash", "start", "end"])
 
-    cut = (
-        named.join(wanted.hint("merge"), "text_hash")
-        .dropDuplicates(["text_hash"])
+    def texts_with(kind: str) -> DataFrame:
+        some = wanted.where(F.size(kind) > 0)
+        return named.join(some.hint("merge"), "text_hash").dropDuplicates(["text_hash"])
+
+    found = (
+        texts_with("wanted")
         .mapInPandas(cut_pieces, "block bigint, text_hash bigint, start bigint, piece binary")
         .groupBy("block")
         .applyInPandas(compare, "text_hash bigint, start bigint, end bigint")
-        .groupBy("text_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_found"))
     )
+    if not shared.where("many").isEmpty():
+        found = found.unionByName(_count_windows(texts_with("common"), length))
+    cut = found.groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_found"))
     copied = seen.where("copies > 1").select(F.col("text_hash").alias("_copied"))
     marks = cut.join(copied, F.col("text_hash") == F.col("_copied"), "full").select(
         F.coalesce("text_hash", "_copied").alias("_hash"), F.col("_copied").isNotNull().alias("_whole"), "_found"
