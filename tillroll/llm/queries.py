@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     bpe,
+    collocations,
     html_blocks,
     importance,
     line_rules,
     mixing,
     personal_data,
+    positional_index,
     repeated_passages,
     signature_tree,
     vector_forest,
@@ -136,3 +138,24 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words inside them, and the items they come from."""
+    found = positional_index.find_contamination(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.find_collocations(_table(spark, tables_dir, "documents"))
