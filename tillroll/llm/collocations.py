@@ -51,9 +51,12 @@ class _Numbers(dict):
         return number
 
 
-def _word_hash(lang: str, word: bytes) -> int:
-    # Signed like Spark's bigint; 0 is kept for "no word".
-    return int(np.uint64(xxhash.xxh3_64_intdigest(word, seed=xxhash.xxh32_intdigest(lang)) or 1).astype(np.int64))
+def _word_hashes(names: list[tuple[str, bytes]]) -> np.ndarray:
+    """Hashes of (language, word) by number, signed like Spark's bigint; 0 means "no word"."""
+    seeds = {lang: xxhash.xxh32_intdigest(lang) for lang in {lang for lang, _ in names}}
+    hashes = np.array([0, *[xxhash.xxh3_64_intdigest(word, seeds[lang]) for lang, word in names]], np.uint64)
+    hashes[1:][hashes[1:] == 0] = 1
+    return hashes.view(np.int64)
 
 
 def _edge_sums(ids: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +81,7 @@ def _count_edges(max_words: int):
 
     def summed(ids: list, starts: list, names: list) -> pa.RecordBatch:
         phrases, counts = _edge_sums(np.concatenate(ids), np.concatenate(starts), max_words)
-        hashes = np.array([0, *[_word_hash(lang, word) for lang, word in names]], np.int64)
+        hashes = _word_hashes(names)
         # One row per word tells its spelling; it takes the place of the word at a piece's end, with count 0.
         spelled = [np.concatenate([hashes[phrases[0]], hashes[1:]])]
         spelled += [np.concatenate([hashes[p], np.zeros(len(names), np.int64)]) for p in phrases[1:]]
