@@ -217,6 +217,19 @@ class Tokenizer:
 
         return encode_texts(text)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """Struct of the ``ids`` of a text and the bytes ``decoded`` from them, in one pass."""
+        ranks = self._ranks
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            v = _vocabulary(ranks)
+            ids = [v.encode(t.as_py() or "") for t in texts]
+            columns = [pa.array(ids, pa.binary()), pa.array(map(v.decode, ids), pa.binary())]
+            return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+        return round_trip(text)
+
     def encode_appended(self, text: Column, ids: Column, added: Column) -> Column:
         """Ids of ``text`` followed by ``added``, reusing the stored ids of ``text``."""
         ranks = self._ranks

@@ -66,7 +66,7 @@ def _edge_sums(ids: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarr
     for k in range(1, size):
         columns.append(np.where(columns[-1] == 0, 0, padded[starts + k]))
     bits = int(ids.max(initial=1)).bit_length()
-    key, width = columns[0], bits
+    key, width = columns[0].astype(np.int64), bits
     for column in columns[1:]:
         if width + bits > 63:
             key = np.unique(key, return_inverse=True)[1]
@@ -107,8 +107,8 @@ def _count_edges(max_words: int):
                     part = words[at : at + _CHUNK_WORDS + max_words - 1]
                     if lang not in numbers:
                         numbers[lang] = _Numbers(lang, names)
-                    found = np.fromiter(map(numbers[lang].__getitem__, part), np.int64, len(part))
-                    ids += [found, np.zeros(1, np.int64)]
+                    found = np.fromiter(map(numbers[lang].__getitem__, part), np.int32, len(part))
+                    ids += [found, np.zeros(1, np.int32)]
                     starts.append(held + np.flatnonzero(found[:_CHUNK_WORDS]))
                     held += len(part) + 1
                     if held >= _CHUNK_WORDS:

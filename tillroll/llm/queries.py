@@ -18,6 +18,7 @@ from tillroll.llm import (
     positional_index,
     repeated_passages,
     signature_tree,
+    token_alignment,
     vector_forest,
     warc,
 )
@@ -51,12 +52,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = tokenizer(spark)
     return (
         _table(spark, tables_dir, "documents")
-        .select("doc_id", tokens.encode(F.col("text")).alias("ids"))
+        .select("doc_id", tokens.encode_and_decode(F.col("text")).alias("tokens"))
         .select(
             "doc_id",
-            (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-            F.sha2("ids", 256).alias("ids_sha256"),
-            F.sha2(tokens.decode(F.col("ids")), 256).alias("decoded_sha256"),
+            (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
+            F.sha2("tokens.ids", 256).alias("ids_sha256"),
+            F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
         )
     )
 
@@ -159,3 +160,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language."""
     return collocations.find_collocations(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    first, second = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(spark, _table(spark, tables_dir, "documents"), first, second)[0]
