@@ -119,3 +119,46 @@ def actual_vs_forecast(daily: DataFrame, forecast: DataFrame) -> DataFrame:
         F.col("forecasted_revenue").cast("double").alias("revenue"),
     )
     return actual.unionByName(future)
+
+
+def forecast_backtest(daily: DataFrame) -> DataFrame:
+    """Forecast every month but the first from the days before it, and compare with its sales.
+
+    The sums behind a least-squares line only grow from month to month, so one
+    pass of running sums gives the fit before each month.  Only dates with sales
+    are compared.
+    """
+    x, y = F.col("day_index").cast("double"), F.col("daily_revenue").cast("double")
+    month = [F.year("full_date").alias("year"), F.month("full_date").alias("month")]
+    sums = daily.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(x).alias("x"),
+        F.sum(y).alias("y"),
+        F.sum(x * y).alias("xy"),
+        F.sum(x * x).alias("xx"),
+        F.max("full_date").alias("last_date"),
+        F.max("day_index").alias("last_index"),
+    )
+    # One row per calendar month.
+    earlier = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(
+        "year",
+        "month",
+        *[F.sum(c).over(earlier).alias(c) for c in ("n", "x", "y", "xy", "xx")],
+        *[F.max(c).over(earlier).alias(c) for c in ("last_date", "last_index")],
+    ).where(F.col("n") > 0)
+    spread = F.col("n") * F.col("xx") - F.col("x") * F.col("x")
+    # A single day gives a flat line through it.
+    slope = F.when(spread > 0, (F.col("n") * F.col("xy") - F.col("x") * F.col("y")) / F.nullif(spread, F.lit(0.0))).otherwise(0.0)
+    fits = before.withColumn("slope", slope).withColumn("intercept", (F.col("y") - F.col("slope") * F.col("x")) / F.col("n"))
+    ahead = F.col("last_index") + F.datediff("full_date", "last_date")
+    days = daily.select("full_date", "daily_revenue", *month).join(
+        fits.select("year", "month", "slope", "intercept", "last_date", "last_index"), ["year", "month"]
+    )
+    expected = days.withColumn("forecast", F.col("intercept") + F.col("slope") * ahead)
+    return expected.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("daily_revenue").cast("decimal(38,4)").alias("actual_revenue"),
+        F.sum("forecast").alias("forecast_revenue"),
+        F.avg(F.abs(y - F.col("forecast"))).alias("mean_absolute_error"),
+    )

@@ -99,33 +99,60 @@ def with_positions(
     return out.drop("_rank_bucket", "_rank_offset", "_rank_local")
 
 
-def quartile_edges(df: DataFrame, value: str, tie_break: str) -> list[float | None]:
-    """Exact linearly interpolated quartile edges [q1, q2, q3] of ``value``.
+def _quartiles(value: str) -> tuple[Column, list[Column]]:
+    """The rows to keep and the aggregates over them that give the quartile edges.
 
-    Edge j sits at 0-based position j(n-1)/4 of the ascending values; the two
-    neighbouring order statistics are found by global position and blended
-    in double precision.  Only those (at most six) values reach the driver.
+    Expects 1-based positions in ``_pos`` and the number of values in ``_n``.
     """
-    ranked = with_positions(df.select(value, tie_break), [value, tie_break], "_pos", total_col="_n")
-    pos = F.col("_pos") - 1
-    terms = []
-    wanted = F.lit(False)
+    pos, wanted, edges = F.col("_pos") - 1, F.lit(False), []
     for j in (1, 2, 3):
         p = F.lit(j) * (F.col("_n") - 1) / 4.0
         lo, hi = F.floor(p), F.ceil(p)
         wanted = wanted | (pos == lo) | (pos == hi)
-        terms.append((j, p, lo, hi))
-    picked = ranked.where(wanted)
-    aggs = []
-    for j, p, lo, hi in terms:
         v_lo = F.max(F.when(pos == lo, F.col(value).cast("double")))
         v_hi = F.max(F.when(pos == hi, F.col(value).cast("double")))
-        frac = F.max(p - lo)
-        aggs.append((v_lo + (v_hi - v_lo) * frac).alias(f"q{j}"))
-    row = picked.agg(*aggs).first()
+        edges.append(v_lo + (v_hi - v_lo) * F.max(p - lo))
+    return wanted, edges
+
+
+def quartile_edges(df: DataFrame, value: str, tie_break: str) -> list[float | None]:
+    """Exact linearly interpolated quartile edges [q1, q2, q3] of ``value``.
+
+    Edge j sits at 0-based position j(n-1)/4 of the ascending values; the two
+    neighbouring order statistics are found by global position and blended
+    in double precision.  Only those (at most six) values reach the driver.
+    """
+    ranked = with_positions(df.select(value, tie_break), [value, tie_break], "_pos", total_col="_n")
+    wanted, edges = _quartiles(value)
+    row = ranked.where(wanted).agg(*[e.alias(f"q{j}") for j, e in enumerate(edges, 1)]).first()
     return [row["q1"], row["q2"], row["q3"]]
 
 
+def with_group_positions(
+    df: DataFrame, group: str, order_by: Sequence[str], out_col: str, total_col: str
+) -> DataFrame:
+    """Number the rows of every group 1..n by ``order_by``, with n in ``total_col``.
+
+    For few groups of any size, such as months: rows get global positions with
+    the group first, so a large group spreads over many tasks.
+    """
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias(total_col))
+    before = F.sum(total_col).over(Window.orderBy(group)) - F.col(total_col)
+    placed = with_positions(df, [group, *order_by], out_col)
+    return (
+        placed.join(sizes.withColumn("_before", before), group)
+        .withColumn(out_col, F.col(out_col) - F.col("_before"))
+        .drop("_before")
+    )
+
+
+def group_quartile_edges(df: DataFrame, group: str, value: str, tie_break: str, prefix: str) -> DataFrame:
+    """Exact quartile edges of ``value`` in every group: one row with ``prefix``1 to ``prefix``3 each."""
+    ranked = with_group_positions(df.select(group, value, tie_break), group, [value, tie_break], "_pos", "_n")
+    wanted, edges = _quartiles(value)
+    return ranked.where(wanted).groupBy(group).agg(*[e.alias(f"{prefix}{j}") for j, e in enumerate(edges, 1)])
+
+
 def bin_by_edges(value: Column, edges: Sequence[float | None]) -> Column:
     """1 + the number of edges strictly below ``value`` (right-closed bins)."""
     v = value.cast("double")

@@ -35,6 +35,10 @@ def downsampled_daily_revenue(spark: SparkSession, tables_dir: str, step: int =
     return measures.downsample_series(daily_revenue(spark, tables_dir), "day_index", step)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.forecast_backtest(daily_revenue(spark, tables_dir))
+
+
 _DAILY_CTES = """
 daily AS (
   SELECT d.full_date, CAST(sum(f.line_revenue) AS DECIMAL(38,4)) AS daily_revenue,
@@ -78,3 +82,18 @@ ACTUAL_VS_FORECAST_SQL = _with_daily(
        SELECT full_date, 'forecast' AS kind, round(value, 2) AS revenue FROM points"""
 )
 DOWNSAMPLED_DAILY_REVENUE_SQL = _with_daily("SELECT * FROM daily WHERE day_index % 3 = 0")
+FORECAST_BACKTEST_SQL = _with_daily(
+    """SELECT CAST(year(a.first_day) AS INTEGER) AS year, CAST(month(a.first_day) AS INTEGER) AS month,
+              count(*) AS days, CAST(sum(t.daily_revenue) AS DECIMAL(38,4)) AS actual_revenue,
+              sum(a.intercept + a.slope * (a.last_index + date_diff('day', a.last_date, t.full_date))) AS forecast_revenue,
+              avg(abs(CAST(t.daily_revenue AS DOUBLE)
+                  - (a.intercept + a.slope * (a.last_index + date_diff('day', a.last_date, t.full_date))))) AS mean_absolute_error
+       FROM (SELECT m.first_day, COALESCE(regr_slope(CAST(d.daily_revenue AS DOUBLE), CAST(d.day_index AS DOUBLE)), 0) AS slope,
+                    COALESCE(regr_intercept(CAST(d.daily_revenue AS DOUBLE), CAST(d.day_index AS DOUBLE)),
+                             avg(CAST(d.daily_revenue AS DOUBLE))) AS intercept,
+                    max(d.full_date) AS last_date, max(d.day_index) AS last_index
+             FROM (SELECT DISTINCT date_trunc('month', full_date) AS first_day FROM daily) m
+             JOIN daily d ON d.full_date < m.first_day GROUP BY m.first_day) a
+       JOIN daily t ON date_trunc('month', t.full_date) = a.first_day
+       GROUP BY a.first_day"""
+)

@@ -103,6 +103,20 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stored_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Lines set aside only because their quantity is negative, with ``units`` = the quantity without its sign."""
+    complete = " and ".join(f"{c} is not null" for c in ("customer_id", "description", "invoice_date"))
+    return (
+        _stored_lines(spark, root)
+        # The smallest integer has no positive counterpart.
+        .where("status = 'quarantine' and reason = 'non_positive_quantity' and quantity < 0 and quantity > -2147483648")
+        .where("unit_price > 0")
+        .where(complete)
+        .withColumn("units", -F.col("quantity"))
+        .select("line_id", "invoice_no", "stock_code", "customer_id", "invoice_date", "unit_price", "units")
+    )
+
+
 def stored_tables(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(
         dim_date=read_table(spark, root, "dim_date"),
