@@ -2,6 +2,7 @@
 
 Distinct counts use mergeable HyperLogLog sketches.  Each task keeps one
 sketch per country, so only sketches are shuffled to count distinct orders.
+The most frequent descriptions come from a frequent-items sketch of fixed size.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from tillroll.operators.warehouse import Warehouse
 
 # 2^14 HLL buckets: about 0.8% relative standard error.
 HLL_LG_K = 14
+# Descriptions that a frequent-items sketch tracks: errors stay below 0.006% of all lines.
+TRACKED_ITEMS = 65_536
 
 
 def approx_orders_by_country(wh: Warehouse) -> DataFrame:
@@ -42,18 +45,17 @@ def approx_monthly_customers(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_descriptions(wh: Warehouse, n: int = 20) -> DataFrame:
-    """The n descriptions with the most fact lines.
+def approx_top_descriptions(wh: Warehouse, n: int = 20, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The n descriptions with the most fact lines, with estimated line counts.
 
-    Line counts are aggregated per product key map-side (the catalogue is
-    small) and then per description, which is exact and already cheaper
-    than a sketch here; the estimate column is that count.
+    Each task keeps a frequent-items sketch of at most ``tracked`` descriptions
+    however many there are, and only sketches are merged.  An estimate is off by at
+    most 3.5 / ``tracked`` of all lines, and exact while every description fits.
     """
-    per_product = wh.fact_sales_line.groupBy("product_key").agg(F.count(F.lit(1)).alias("lines"))
-    named = per_product.join(wh.dim_product.select("product_key", "description"), "product_key")
-    per_description = named.groupBy("description").agg(F.sum("lines").alias("lines"))
+    named = wh.fact_sales_line.select("product_key").join(wh.dim_product.select("product_key", "description"), "product_key")
+    top = named.agg(F.expr(f"approx_top_k(description, {int(n)}, {int(tracked)})").alias("_top"))
     return (
-        per_description.orderBy(F.desc("lines"), F.asc_nulls_first("description"))
-        .limit(n)
-        .select("description", F.col("lines").cast("double").alias("approx_lines"))
+        top.select(F.inline("_top").alias("description", "_lines"))
+        .select("description", F.col("_lines").cast("double").alias("approx_lines"))
+        .orderBy(F.desc("approx_lines"), F.asc_nulls_first("description"))
     )

@@ -9,6 +9,7 @@ records its files in the ``applied`` ledger last.  So:
 * re-applying a recorded delivery is a no-op (it is no longer pending);
 * a run stopped mid-batch is resumed from the first unrecorded delivery and
   rewrites that batch's folders, leaving no partial or doubled rows;
+* input files read before, known by path, size and time, are listed but not opened;
 * new customers and stock codes get the next keys in order of their first
   clean line_id, and existing keys, countries and descriptions never change.
 
@@ -39,7 +40,7 @@ from tillroll.operators.warehouse import dim_date, fact_sales_line, new_keyed_me
 from tillroll.plans.inputs import table_path
 from tillroll.plans.reference_sql import with_warehouse
 from tillroll.session import ensure_utc, job_root
-from tillroll.sources.invoice_lines import read_invoice_lines
+from tillroll.sources.invoice_lines import RAW_LINES_SCHEMA
 
 DELIVERIES_PER_BATCH = 100
 COMPACT_EVERY = 20
@@ -95,6 +96,17 @@ def _write(df: DataFrame, root: str, name: str, batch: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, name, f"batch={batch}"))
 
 
+def unread_files(spark: SparkSession, lines_path: str, known: DataFrame | None) -> DataFrame:
+    """path, length and modificationTime of input files that no finished run has read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(lines_path)
+        .select("path", "length", "modificationTime")
+    )
+    return files if known is None else files.join(known, files.columns, "left_anti")
+
+
 def pending_deliveries(raw: DataFrame, applied: DataFrame | None) -> DataFrame:
     """source_file and first line_id of every delivery not yet in the ledger."""
     deliveries = raw.groupBy("source_file").agg(F.min("line_id").alias("first_line"))
@@ -155,7 +167,7 @@ def apply_batch(
                 "overwrite"
             ).parquet(_snapshot_path(root, name, batch))
     # The ledger entry goes last: a batch is applied once its files are recorded.
-    _write(rows.select("source_file").distinct(), root, "applied", batch)
+    _write(rows.groupBy("source_file").agg(F.max("line_id").alias("last_line")), root, "applied", batch)
 
 
 def run_incremental(
@@ -168,53 +180,62 @@ def run_incremental(
 ) -> int:
     """Apply every pending delivery (at most ``max_batches`` batches); returns batches applied.
 
-    Pending rows are staged once, partitioned by batch number, so each batch
-    reads only its own rows and the input is scanned once per run.
+    Only files that no finished run has read are scanned.  Their pending rows are
+    staged once, partitioned by batch number, so each batch reads only its own rows.
     """
     ensure_utc(spark)
-    raw = read_invoice_lines(spark, lines_path)
+    # Spark's own file listing keeps the same paths in the same place.
+    files = unread_files(spark, lines_path, _read(spark, root, "read_files")).collect()
+    if not files:
+        return 0
+    raw = spark.read.schema(RAW_LINES_SCHEMA).parquet(*[f["path"] for f in files])
     flagged = mark_redelivered(raw)
     applied = _read(spark, root, "applied")
     last = -1 if applied is None else applied.agg(F.max("batch")).first()[0]
     pending = pending_deliveries(raw, applied)
-    if pending.isEmpty():
-        return 0
-    numbered = with_positions(pending, ["first_line", "source_file"], "_order")
-    plan = numbered.select(
-        "source_file",
-        (((F.col("_order") - 1) / F.lit(deliveries_per_batch)).cast("bigint") + F.lit(last + 1)).alias(
-            "batch"
-        ),
-    )
-    staging = os.path.join(root, "_staging")
-    first_arrivals = flagged.where(~F.col("redelivered")).drop("redelivered")
-    first_arrivals.join(plan, "source_file").write.mode("overwrite").partitionBy(
-        "batch"
-    ).parquet(staging)
-    batches = sorted(
-        r["batch"] for r in spark.read.parquet(staging).select("batch").distinct().collect()
-    )
-    if max_batches is not None:
-        batches = batches[:max_batches]
-    top_keys: dict[str, int] = {}
-    columns = [c for c in first_arrivals.columns]
-    for batch in batches:
-        rows = spark.read.parquet(os.path.join(staging, f"batch={batch}")).select(*columns)
-        apply_batch(spark, rows, root, int(batch), top_keys, compact_every)
-    # Later copies of delivered files change nothing; they are listed as set aside.
-    _write_copies(flagged.where(F.col("redelivered")), root)
+    batches: list[int] = []
+    if not pending.isEmpty():
+        numbered = with_positions(pending, ["first_line", "source_file"], "_order")
+        batch = ((F.col("_order") - 1) / F.lit(deliveries_per_batch)).cast("bigint") + F.lit(last + 1)
+        staging = os.path.join(root, "_staging")
+        first_arrivals = flagged.where(~F.col("redelivered")).drop("redelivered")
+        first_arrivals.join(numbered.select("source_file", batch.alias("batch")), "source_file").write.mode(
+            "overwrite"
+        ).partitionBy("batch").parquet(staging)
+        batches = sorted(r["batch"] for r in spark.read.parquet(staging).select("batch").distinct().collect())
+        top_keys: dict[str, int] = {}
+        for number in batches[:max_batches]:
+            rows = spark.read.parquet(os.path.join(staging, f"batch={number}")).select(*raw.columns)
+            apply_batch(spark, rows, root, int(number), top_keys, compact_every)
+        if max_batches is not None and len(batches) > max_batches:
+            return max_batches  # The files still hold pending deliveries.
+    _record_files(spark, flagged, files, root)
     return len(batches)
 
 
-def _write_copies(copies: DataFrame, root: str) -> None:
-    copies.select("line_id", "source_file", "file_line", F.lit("redelivered").alias("reason")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(root, "redelivered_copies"))
+def _record_files(spark: SparkSession, flagged: DataFrame, files: list, root: str) -> None:
+    """List later copies of delivered lines as set aside, then note the files as read.
+
+    A copy is marked within its file, or belongs to a delivery that was applied from
+    earlier lines.
+    """
+    read = _read(spark, root, "read_files")
+    run = 0 if read is None else read.agg(F.max("run")).first()[0] + 1
+    deliveries = _read(spark, root, "applied")
+    if deliveries is not None:
+        flagged = flagged.join(deliveries.select("source_file", "last_line"), "source_file", "left").withColumn(
+            "redelivered", F.col("redelivered") | F.coalesce(F.col("line_id") > F.col("last_line"), F.lit(False))
+        )
+    copies = flagged.where("redelivered").select("line_id", "source_file", "file_line", F.lit("redelivered").alias("reason"))
+    copies.write.mode("overwrite").parquet(os.path.join(root, "redelivered_copies", f"run={run}"))
+    spark.createDataFrame(files, "path string, length bigint, modificationTime timestamp").write.mode("overwrite").parquet(
+        os.path.join(root, "read_files", f"run={run}")
+    )
 
 
 def incremental_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the job's tables and ledger; it stays the same when deliveries are added."""
-    return job_root(spark, "incremental", tables_dir)
+    return job_root(spark, "incremental-files", tables_dir)
 
 
 def incremental_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ warehouse only while the marker matches the input they were given.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,8 @@ def run_load(spark: SparkSession, lines_path: str, root: str, csv_encoding: str
     return read_table(spark, root, "load_summary")
 
 
-def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
+def stored_checked_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of a load with its typed columns, reject reason and status."""
     # Declared schema: an input without rows leaves no partition folders to infer from.
     from tillroll.sources.invoice_lines import CHECKED_LINES_SCHEMA
 
@@ -94,11 +96,11 @@ def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_clean_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_lines(spark, root).where(F.col("status") == "clean").select(*CLEAN_COLUMNS)
+    return stored_checked_lines(spark, root).where(F.col("status") == "clean").select(*CLEAN_COLUMNS)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_lines(spark, root).where(F.col("status") == "quarantine").select(
+    return stored_checked_lines(spark, root).where(F.col("status") == "quarantine").select(
         "line_id", "source_file", "file_line", "reason"
     )
 
@@ -107,7 +109,7 @@ def stored_returns(spark: SparkSession, root: str) -> DataFrame:
     """Lines set aside only because their quantity is negative, with ``units`` = the quantity without its sign."""
     complete = " and ".join(f"{c} is not null" for c in ("customer_id", "description", "invoice_date"))
     return (
-        _stored_lines(spark, root)
+        stored_checked_lines(spark, root)
         # The smallest integer has no positive counterpart.
         .where("status = 'quarantine' and reason = 'non_positive_quantity' and quantity < 0 and quantity > -2147483648")
         .where("unit_price > 0")
@@ -325,23 +327,56 @@ def export_report_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "dataset string, rows bigint")
 
 
-def batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class BatchSettings:
+    """What a batch run can be told; the defaults are the shop's own."""
+
+    n_clusters: int = 4
+    min_support: float = 0.02
+    min_confidence: float = 0.3
+    forecast_days: int = 30
+
+
+def _run_steps(spark: SparkSession, tables_dir: str, settings: BatchSettings) -> dict[str, DataFrame]:
+    from tillroll.plans.baskets import run_basket_rules
+
+    return {
+        "load_warehouse": load_warehouse(spark, tables_dir),
+        "customer_segmentation": customer_segmentation(spark, tables_dir, settings.n_clusters),
+        "basket_rules": run_basket_rules(
+            spark, tables_dir, min_support=settings.min_support, min_confidence=settings.min_confidence
+        ),
+        "revenue_forecast": revenue_forecast_job(spark, tables_dir, settings.forecast_days),
+        "export_report_data": export_report_data(spark, tables_dir),
+    }
+
+
+def batch_run(spark: SparkSession, tables_dir: str, settings: BatchSettings = BatchSettings()) -> DataFrame:
     """The shop's batch: load, segment, mine basket rules, forecast, export report data.
 
     Returns one row per step with the number of rows it produced.
     """
-    from tillroll.plans.baskets import run_basket_rules
-
-    steps = []
-    summary = load_warehouse(spark, tables_dir)
-    steps.append(("load_warehouse", int(summary.first()["total_rows_loaded"])))
-    steps.append(("customer_segmentation", int(customer_segmentation(spark, tables_dir).count())))
-    steps.append(("basket_rules", int(run_basket_rules(spark, tables_dir).count())))
-    steps.append(("revenue_forecast", int(revenue_forecast_job(spark, tables_dir).count())))
-    steps.append(("export_report_data", int(export_report_data(spark, tables_dir).count())))
+    results = _run_steps(spark, tables_dir, settings)
+    loaded = int(results.pop("load_warehouse").first()["total_rows_loaded"])
+    steps = [("load_warehouse", loaded), *[(name, int(df.count())) for name, df in results.items()]]
     return spark.createDataFrame(steps, "step string, rows bigint")
 
 
+def batch_report(spark: SparkSession, tables_dir: str, settings: BatchSettings = BatchSettings()) -> DataFrame:
+    """Run the batch and describe its stored results in one row: segments, rules and forecast."""
+    forecast = _run_steps(spark, tables_dir, settings)["revenue_forecast"]
+    root = warehouse_root(spark, tables_dir)
+    segments = read_table(spark, root, "mining_customer_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_distinct("segment_label").alias("segments")
+    )
+    mined = read_table(spark, f"{root}/mining", "rule_counts").select("itemsets", "rules")
+    days = read_table(spark, root, "mining_revenue_forecast").agg(F.count(F.lit(1)).alias("forecast_days"))
+    # Each side is a single row; a warehouse without sales has no forecast.
+    return segments.join(mined).join(days).join(
+        forecast.select("forecast_start", "forecast_end", "avg_forecasted_daily_revenue"), how="left", on=F.lit(True)
+    )
+
+
 def _roundtrip_sql() -> str:
     from tillroll.plans.forecast import _DAILY_CTES
 

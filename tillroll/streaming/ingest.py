@@ -19,6 +19,8 @@ order); ``foreachBatch`` handles each micro-batch as a batch DataFrame:
   so far, so a batch or a report reads one snapshot plus fewer than ``compact_every``
   batch folders instead of the whole history.  Snapshot ids follow from
   the batch id alone, so a replayed batch rewrites the same snapshot.
+  Hours that no line can change any more keep one row per country, so the
+  hourly snapshot doesn't grow with the number of invoices.
 
 Progress lives in the stream checkpoint under the job folder; a restart
 resumes after the last committed batch.
@@ -148,11 +150,33 @@ def sum_daily(deltas: DataFrame) -> DataFrame:
 
 
 def sum_hourly(parts: DataFrame) -> DataFrame:
+    """One row per hour, country and invoice; ``invoices`` counts those of closed hours, which have no number."""
     return parts.groupBy("window_start", "country", "invoice_no").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+        F.sum("revenue").alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.sum("invoices").alias("invoices"),
+        F.max("newest").alias("newest"),
     )
 
 
+def close_hours(parts: DataFrame) -> DataFrame:
+    """Merge partial sums, leaving one row per country of every hour that can't change any more.
+
+    Lines arrive in order, and one that arrives over 48 hours after its hour isn't
+    counted.  So once a line has arrived later than that, no counted line of the hour
+    will follow, and its invoices need not be told apart any longer.
+    """
+    newest = parts.agg(F.max("newest")).first()[0]
+    merged = sum_hourly(parts)
+    if newest is None:
+        return merged
+    deadline = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp") + F.expr(LATE_AFTER)
+    closed = deadline < F.lit(newest)
+    counted = F.when(closed & F.col("invoice_no").isNotNull(), F.col("invoices") + 1).otherwise(F.col("invoices"))
+    number = F.when(~closed, F.col("invoice_no"))
+    return sum_hourly(merged.withColumn("invoices", counted).withColumn("invoice_no", number))
+
+
 def merge_customers(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("customer_id").agg(
         F.min("first_line_id").alias("first_line_id"),
@@ -175,7 +199,7 @@ def sum_arrivals(counts: DataFrame) -> DataFrame:
 COMPACTED = (
     ("seen_ranges", merge_ranges),
     ("daily_deltas", sum_daily),
-    ("hourly_parts", sum_hourly),
+    ("hourly_parts", close_hours),
     ("customer_deltas", merge_customers),
     ("arrival_counts", sum_arrivals),
 )
@@ -253,7 +277,10 @@ def hourly_parts(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     late = timed.where(F.col("received_at") > deadline)
     counted = timed.where(F.col("received_at") <= deadline)
     parts = counted.groupBy("window_start", "country", "invoice_no").agg(
-        F.sum("line_revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        F.sum("line_revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.lit(0).cast("bigint").alias("invoices"),
+        F.max("received_at").alias("newest"),
     )
     return parts, late.select("line_id", "window_start", "country", "received_at", "line_revenue")
 
@@ -385,7 +412,7 @@ def hourly_country_revenue(spark: SparkSession, layout: IngestLayout) -> DataFra
     grouped = sum_hourly(parts).groupBy("window_start", "country").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("lines").alias("lines"),
-        F.count("invoice_no").alias("invoices"),
+        (F.count("invoice_no") + F.sum("invoices")).alias("invoices"),
     )
     return grouped.select(
         "window_start",
