@@ -35,6 +35,8 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 # that are met again are taken over, so frequent words stay known.
 _REMEMBERED_PIECES = 250_000
 _REMEMBERED_PAIRS = 500_000
+# Lengths of the beginnings whose table entries are remembered.
+_SHARED_BYTES = (5, 8)
 
 
 class Vocabulary:
@@ -46,14 +48,16 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.known_fits: dict[tuple[int, int], bool] = {}
+        self._parts: dict[int, tuple[int, int] | None] = {}
         self._pieces: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._stems: dict[bytes, tuple[int, ...]] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """Plain byte-pair merging of a short string, lowest rank first."""
+    def merge(self, data: bytes, until: int = 1) -> list[int]:
+        """Plain byte-pair merging of a short string, lowest rank first, down to ``until`` tokens."""
         ids = self.ids
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             ranked = [ids.get(a + b, 1 << 40) for a, b in zip(parts, parts[1:])]
             best = min(ranked)
             if best == 1 << 40:
@@ -62,31 +66,79 @@ class Vocabulary:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [ids[p] for p in parts]
 
+    def parts(self, token: int) -> tuple[int, int] | None:
+        """The two tokens that merge into ``token`` last; None for a single byte."""
+        if token not in self._parts:
+            data = self.tokens[token]
+            self._parts[token] = tuple(self.merge(data, 2)) if len(data) > 1 else None
+        return self._parts[token]
+
     def fits(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left``; ``left`` -1 stands for the start."""
+        """Whether ``right`` can follow ``left``; ``left`` -1 stands for the start.
+
+        It can't if a merge across their border would have come before one of the
+        merges inside them.  So both are taken apart again, latest merge first, and
+        the tokens that then touch the border are looked up as a pair.
+        """
         key = (left, right)
         known = self.known_fits.get(key)
         if known is None:
-            before = [] if left < 0 else [left]
-            joined = b"".join(self.tokens[t] for t in before) + self.tokens[right]
-            known = self.merge(joined) == [*before, right]
             if len(self.known_fits) >= _REMEMBERED_PAIRS:
                 self.known_fits.clear()
-            self.known_fits[key] = known
+            known = self.known_fits[key] = self._reachable(right) if left < 0 else self._stay_apart(left, right)
         return known
 
+    def _reachable(self, token: int) -> bool:
+        """Whether merging a token's own bytes gives it back."""
+        return self.merge(self.tokens[token]) == [token]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        if not self.fits(-1, right):
+            return False
+        ids, tokens, parts = self.ids, self.tokens, self.parts
+        # Merges of this rank or later happen after the two border tokens are in place.
+        until = 1 << 40
+        while True:
+            across = ids.get(tokens[left] + tokens[right])
+            if across is not None and across < until:
+                return False
+            inner_left, inner_right = parts(left), parts(right)
+            if inner_left is None and inner_right is None:
+                return True
+            # Of equal tokens the left one is merged first, so the right one is taken apart first.
+            if inner_right is None or (inner_left is not None and left > right):
+                until, left = left, inner_left[1]
+            else:
+                until, right = right + 1, inner_right[0]
+
     def encode_piece(self, piece: str) -> bytes:
         """Packed ids of one piece of the split pattern."""
         packed = self._pieces.get(piece) or self._older.get(piece)
         if packed is None:
             data = piece.encode("utf-8")
             whole = self.ids.get(data)
-            packed = pack([whole] if whole is not None else PrefixTable(self, data).ids())
+            packed = pack([whole] if whole is not None else self._table(data).ids())
         if len(self._pieces) >= _REMEMBERED_PIECES:
             self._pieces, self._older = {}, self._pieces
         self._pieces[piece] = packed
         return packed
 
+    def _table(self, data: bytes) -> PrefixTable:
+        """The table of one piece; pieces that begin alike share the entries of their beginning."""
+        table = PrefixTable(self)
+        for size in _SHARED_BYTES:
+            stem = data[:size]
+            known = self._stems.get(stem)
+            if known is None:
+                table.append(stem[len(table.data) :])
+                if len(self._stems) >= _REMEMBERED_PIECES:
+                    self._stems.clear()
+                self._stems[stem] = tuple(table.last)
+            else:
+                table.data, table.last = stem, list(known)
+        table.append(data[len(table.data) :])
+        return table
+
     def encode(self, text: str) -> bytes:
         # A store retired within this text is still right, so one lookup table will do.
         known, encode = self._pieces, self.encode_piece
@@ -140,9 +192,21 @@ class PrefixTable:
 
     def append(self, data: bytes) -> None:
         """Extend the string; entries of earlier prefixes stay as they are."""
-        self.data += data
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self.data = whole = self.data + data
+        v, last = self.vocabulary, self.last
+        # As _last_token, without a call for every byte.
+        token_of, known, longest = v.ids.get, v.known_fits.get, v.longest
+        for end in range(len(last) + 1, len(whole) + 1):
+            for start in range(end - longest if end > longest else 0, end):
+                token = token_of(whole[start:end])
+                if token is not None:
+                    before = last[start - 1] if start else -1
+                    fits = known((before, token))
+                    if fits or (fits is None and v.fits(before, token)):
+                        last.append(token)
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a single-byte token")
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Replace ``[start, end)``; returns how many entries were computed anew.
