@@ -6,6 +6,7 @@ The rows that tests build are made up.
 from __future__ import annotations
 
 import os
+import math
 import random
 import tempfile
 
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tests.oracle import compare
 from tillroll.__main__ import parse_arguments
-from tillroll.operators import approx, recommendations
+from tillroll.operators import approx, propensity, recommendations
+from tillroll.operators import returns as return_ops
 from tillroll.plans import customers, exports, forecast, jobs, returns
-from tillroll.plans.inputs import warehouse
+from tillroll.plans import warehouse as warehouse_plans
+from tillroll.plans.inputs import clean_lines, warehouse
 from tillroll.plans.segmentation import rfm_scores
 from tillroll.sources.csv_exports import read_export_files
 from tillroll.streaming import ingest
@@ -25,6 +28,8 @@ CASES = {
     "monthly_rfm_history": (customers.monthly_rfm_history, customers.MONTHLY_RFM_HISTORY_SQL),
     "cohort_retention": (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
     "forecast_backtest": (forecast.forecast_backtest, forecast.FORECAST_BACKTEST_SQL),
+    "dimension_history": (warehouse_plans.dimension_history, warehouse_plans.DIMENSION_HISTORY_SQL),
+    "next_purchase_rules": (customers.next_purchase_rules, customers.NEXT_PURCHASE_RULES_SQL),
     "net_product_revenue": (returns.net_product_revenue, returns.NET_PRODUCT_REVENUE_SQL),
 }
 
@@ -142,3 +147,76 @@ def test_closed_hours_keep_one_row_per_country(spark):
     for state in (closed, ingest.close_hours(closed)):
         found = sorted((r.window_start.hour, r.country, r.invoice_no or "", r.lines, r.invoices) for r in state.collect())
         assert found == [(8, "FR", "", 2, 1), (8, "UK", "", 51, 50), (20, "UK", "k", 1, 0), (20, "UK", "l", 1, 0)]
+
+
+def _matches(sales, taken_back):
+    """(return, sale, units) by searching all sales for every return."""
+    left, out = {s.line_id: s.quantity for s in sales}, []
+    for r in sorted(taken_back, key=lambda r: (r.invoice_date, r.line_id)):
+        units = r.units
+        fitting = [s for s in sales if (s.customer_id, s.stock_code) == (r.customer_id, r.stock_code) and s.invoice_date <= r.invoice_date]
+        for s in sorted(fitting, key=lambda s: (s.invoice_date, s.line_id), reverse=True):
+            moved = min(units, left[s.line_id])
+            if moved:
+                out.append((r.line_id, s.line_id, moved))
+                left[s.line_id] -= moved
+                units -= moved
+        if units:
+            out.append((r.line_id, None, units))
+    return sorted(out, key=repr)
+
+
+def test_returns_take_the_latest_sales_first(spark, sf_small):
+    found = returns.match_returns(spark, sf_small)
+    sales = clean_lines(spark, sf_small)
+    taken_back = jobs.stored_returns(spark, jobs.warehouse_root(spark, sf_small))
+    keys = {(r.customer_id, r.stock_code) for r in taken_back.collect()}
+    relevant = [s for s in sales.collect() if (s.customer_id, s.stock_code) in keys]
+    got = sorted(((r.return_line_id, r.sale_line_id, r.units) for r in found.collect()), key=repr)
+    assert got and got == _matches(relevant, taken_back.collect())
+
+
+def test_returns_of_made_up_lines(spark):
+    rng = random.Random(2)
+    day = "2011-01-{:02d}"
+
+    def lines(first):
+        return [(first + i, rng.choice("12"), rng.choice(["A", None]), day.format(rng.randrange(1, 9)), 2, rng.randrange(1, 6)) for i in range(60)]
+
+    def frame(rows, units):
+        text = spark.createDataFrame(rows, f"line_id bigint, customer_id string, stock_code string, d string, p int, {units} int")
+        return text.select(
+            "line_id", "customer_id", "stock_code", F.to_timestamp_ntz("d").alias("invoice_date"), F.col("p").cast("decimal(18,4)").alias("unit_price"), units
+        )
+
+    sales, taken_back = frame(lines(0), "quantity"), frame(lines(30), "units")
+    got = return_ops.match_returns(sales, taken_back).collect()
+    assert sorted(((r.return_line_id, r.sale_line_id, r.units) for r in got), key=repr) == _matches(sales.collect(), taken_back.collect())
+
+
+def _log_loss(rows):
+    return -sum(math.log(p if bought else 1 - p) for p, bought in rows) / len(rows)
+
+
+def test_purchase_predictions_beat_the_plain_share_of_buyers(spark, sf_medium):
+    rows = customers.purchase_propensity(spark, sf_medium).collect()
+    tested = [(r.probability, r.bought) for r in rows if r.period == "test"]
+    assert all(0 < r.probability < 1 for r in rows) and {r.bought for r in rows if r.period == "next"} == {None}
+    share = sum(bought for _, bought in tested) / len(tested)
+    assert _log_loss(tested) < 0.97 * _log_loss([(share, bought) for _, bought in tested])
+
+
+def test_predictions_use_earlier_purchases_only(spark):
+    import datetime as dt
+
+    rng = random.Random(3)
+    start = dt.date(2011, 6, 1)
+    visits = [(str(c), start - dt.timedelta(days=rng.randrange(1, 150)), f"i{c}-{i}") for c in range(60) for i in range(rng.randrange(1, 6))]
+    later = [(str(c), start + dt.timedelta(days=c % 20), f"l{c}") for c in range(90)]
+    schema = "customer_id string, full_date date, invoice_no string"
+    few = propensity.predict_purchases(spark.createDataFrame(visits, schema), start, 30)
+    more = propensity.predict_purchases(spark.createDataFrame(visits + later, schema), start, 30)
+    assert dict(few.collect()) == pytest.approx(dict(more.collect()), rel=1e-9)
+    # Nobody to learn from: everybody gets the same chance.
+    alone = propensity.predict_purchases(spark.createDataFrame([("1", start - dt.timedelta(days=2), "a")], schema), start, 30)
+    assert alone.first().probability == 0.5

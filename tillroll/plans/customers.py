@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import history, recommendations
+from tillroll.operators import history, propensity, recommendations, sequences
 from tillroll.plans.baskets import all_country_rules
 from tillroll.plans.inputs import warehouse
 from tillroll.plans.reference_sql import with_warehouse
@@ -26,6 +26,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.cohort_retention(warehouse(spark, tables_dir))
 
 
+def next_purchase_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers come back for after buying another one."""
+    return sequences.next_purchase_rules(warehouse(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of every customer to buy within 30 days, tested on the last 30 days."""
+    return propensity.purchase_propensity(warehouse(spark, tables_dir))
+
+
 COHORT_RETENTION_SQL = with_warehouse(
     """SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since,
               any_value(size) AS cohort_customers, count(DISTINCT customer_key) AS active_customers,
@@ -76,3 +86,17 @@ scored AS (
   FROM metrics m JOIN lists USING (year, month)
 )""",
 )
+
+NEXT_PURCHASE_RULES_SQL = with_warehouse(
+    """SELECT antecedent, consequent, customers, customers / n AS support, customers / a.buyers AS confidence,
+              (customers / a.buyers) / (b.buyers / n) AS lift
+       FROM (SELECT x.description AS antecedent, y.description AS consequent, count(DISTINCT x.customer_key) AS customers
+             FROM days x JOIN days y ON x.customer_key = y.customer_key AND y.date_key > x.date_key AND x.description <> y.description
+             GROUP BY ALL)
+       JOIN buyers a ON a.description = antecedent JOIN buyers b ON b.description = consequent,
+       (SELECT count(DISTINCT customer_key) AS n FROM days)
+       WHERE customers / n >= 0.02 AND customers / a.buyers >= 0.3""",
+    """
+days AS (SELECT DISTINCT customer_key, description, date_key FROM fact_sales_line JOIN dim_product USING (product_key)),
+buyers AS (SELECT description, count(DISTINCT customer_key) AS buyers FROM days GROUP BY description)""",
+)

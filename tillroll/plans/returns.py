@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import returns
-from tillroll.plans.jobs import stored_returns, stored_tables, warehouse_root
+from tillroll.plans.jobs import stored_clean_lines, stored_returns, stored_tables, warehouse_root
 from tillroll.plans.reference_sql import with_warehouse
 from tillroll.session import ensure_utc
 
@@ -17,6 +17,13 @@ def net_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.net_product_revenue(stored_tables(spark, root), stored_returns(spark, root))
 
 
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned line with the earlier purchases of the customer that it reverses."""
+    ensure_utc(spark)
+    root = warehouse_root(spark, tables_dir)
+    return returns.match_returns(stored_clean_lines(spark, root), stored_returns(spark, root))
+
+
 # Returned lines: all that keeps them from being clean is the sign of their quantity.
 RETURNED_CTE = """
 returned AS (
