@@ -35,11 +35,21 @@ LABELLED_PAGES = [
     # Old table layout: nothing is named, short lines at the edges.
     [("plain", 1, 1, 0), ("plain", 2, 0, 0), ("plain", 2, 1, 0), ("plain", 3, 3, 0), ("plain", 20, 0, 1),
      ("plain", 33, 0, 1), ("plain", 52, 1, 1), ("plain", 3, 2, 0), ("plain", 2, 2, 0), ("plain", 4, 2, 0)],
+    # Encyclopedia article, rich in links, with a box of related pages.
+    [("aside", 3, 3, 0), ("outside", 4, 4, 0), ("main", 2, 0, 1), ("main", 19, 2, 1), ("main", 60, 21, 1),
+     ("main", 14, 6, 1), ("main", 33, 9, 1), ("main", 5, 1, 1), ("main", 8, 4, 1), ("main", 26, 14, 1),
+     ("main", 4, 4, 0), ("main", 9, 9, 0), ("main", 3, 3, 0), ("outside", 12, 3, 0), ("aside", 22, 2, 0)],
+    # Blog post that quotes its sources, without an article element.
+    [("plain", 2, 2, 0), ("plain", 1, 1, 0), ("plain", 3, 3, 0), ("plain", 6, 0, 1), ("plain", 30, 6, 1),
+     ("plain", 17, 4, 1), ("plain", 45, 12, 1), ("plain", 22, 3, 1), ("plain", 2, 2, 0), ("plain", 3, 3, 0),
+     ("plain", 2, 2, 0), ("aside", 15, 1, 0)],
 ]
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S
-)
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_OTHER = r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"
+# A quote counts only behind an equals sign; elsewhere it is an ordinary character.
+_TAG = re.compile(_OTHER + r"""((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""", re.S)
+_BARE_TAG = re.compile(_OTHER + r"([^>]*)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
@@ -61,20 +71,63 @@ _ASIDE_NAMES = set(
     newsletter notice overlay pager pagination popup promo promotion recommended related replies reply
     search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split()
 )
+_COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "reply"}
+# Beside these, a word tells what an element has or how it is set, not what it is: has-sidebar, comments-open.
+_HAVING = set("has have with without no show hide".split())
+_STATES = set("open closed enabled disabled on off active".split())
 _HEADER_NAMES = {"header", "masthead", "topbar"}
 
 
-def _surroundings(tag: str, attributes: str, outer: str) -> str:
-    """Surroundings of what lies in an element, given those of the element itself."""
-    if outer == "aside":
-        return outer
-    names = {
-        word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())
-    }
-    header = tag == "header" or names & _HEADER_NAMES
-    if tag in _ASIDE_TAGS or names & _ASIDE_NAMES or (header and outer != "main") or _HIDDEN.search(attributes):
+def _own_names(attributes: str) -> set[str]:
+    """Words by which an element's class, id and role name the element itself."""
+    names: set[str] = set()
+    for found in _NAMES.findall(attributes):
+        for label in "".join(found).lower().split():
+            words = [w for w in re.split(r"[^a-z]+", label) if w]
+            if words and words[0] not in _HAVING and words[-1] not in _STATES:
+                names.update(words)
+    return names
+
+
+def _mark(tag: str, attributes: str) -> str:
+    """What an element says about its text: aside, surely aside, header, main or nothing."""
+    names = _own_names(attributes)
+    if tag in ("nav", "footer") or names & _COMMENT_NAMES or _HIDDEN.search(attributes):
+        return "surely aside"
+    if tag in _ASIDE_TAGS or names & _ASIDE_NAMES:
         return "aside"
-    return "main" if tag in ("article", "main") or "main" in names else outer
+    if tag == "header" or names & _HEADER_NAMES:
+        return "header"
+    return "main" if tag in ("article", "main") or "main" in names else ""
+
+
+def _surroundings(path: tuple, ignored: set[int]) -> str:
+    """Surroundings of a block, given the marks (number, mark) of the elements around it from the outermost on."""
+    state = "plain"
+    for number, mark in path:
+        if number in ignored:
+            continue
+        if mark in ("aside", "surely aside") or (mark == "header" and state != "main"):
+            return "aside"
+        if mark == "main":
+            state = "main"
+    return state
+
+
+def _page_wrappers(blocks: list[tuple]) -> set[int]:
+    """Numbers of elements that look like asides but hold most of a page that has no other main text.
+
+    Such are a form around the whole page, or a wrapper named after its layout.
+    """
+    if any(_surroundings(path, set()) == "main" for _, path, _, _ in blocks):
+        return set()
+    held: dict[int, int] = {}
+    for _, path, words, _ in blocks:
+        for number, mark in path:
+            if mark == "aside":
+                held[number] = held.get(number, 0) + words
+    total = sum(block[2] for block in blocks)
+    return {number for number, words in held.items() if 2 * words > total}
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int, int]]:
@@ -83,11 +136,12 @@ def text_blocks(page: str) -> list[tuple[str, str, int, int]]:
     Tags may be unclosed or crossed.  Scripts, styles, titles and comments hold
     no text.  Character references are decoded, white space becomes one space.
     """
-    blocks: list[tuple[str, str, int, int]] = []
+    blocks: list[tuple[str, tuple, int, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, str]] = []
-    own, in_link, at, skip = "plain", False, 0, ""
+    stack: list[tuple[str, tuple]] = []
+    own: tuple = ()
+    in_link, at, skip, marked, pattern = False, 0, "", 0, _TAG
 
     def close_block() -> None:
         words = html.unescape("".join(parts)).split()
@@ -97,8 +151,18 @@ def text_blocks(page: str) -> list[tuple[str, str, int, int]]:
         parts.clear()
         linked.clear()
 
-    while tag := _TAG.search(page, at):
-        text, at = page[at : tag.start()], tag.end()
+    while start := _START.search(page, at):
+        tag = pattern.match(page, start.start())
+        if not tag and pattern is _TAG:
+            # Some quote is never closed: from here on, tags end at the next ">".
+            pattern = _BARE_TAG
+            tag = pattern.match(page, start.start())
+        text = page[at : start.start()]
+        if not tag:
+            # An unfinished tag ends the page.
+            page = page[: start.start()]
+            break
+        at = tag.end()
         name = (tag[2] or "").lower()
         if name in _RAW_END and not tag[1] and not tag[3].endswith("/"):
             end = _RAW_END[name].search(page, at)
@@ -121,22 +185,27 @@ def text_blocks(page: str) -> list[tuple[str, str, int, int]]:
             skip = "" if tag[1] or tag[3].endswith("/") else name
         elif name not in _INLINE:
             close_block()
-            outer = stack[-1][1] if stack else "plain"
+            path = stack[-1][1] if stack else ()
+            if not tag[1] and (mark := _mark(name, tag[3])):
+                marked += 1
+                path = (*path, (marked, mark))
             if name not in _CONTAINERS:
-                own = outer if tag[1] else _surroundings(name, tag[3], outer)
+                own = path
                 continue
             if not tag[1]:
-                stack.append((name, _surroundings(name, tag[3], outer)))
+                stack.append((name, path))
             elif any(name == open_name for open_name, _ in stack):
                 while stack.pop()[0] != name:
                     pass
-            own, in_link = (stack[-1][1] if stack else "plain"), False
+            own, in_link = (stack[-1][1] if stack else ()), False
     if not skip:
         parts.append(page[at:])
     close_block()
-    if any(b[1] == "main" for b in blocks):
-        blocks = [(b[0], "outside" if b[1] == "plain" else b[1], *b[2:]) for b in blocks]
-    return blocks
+    wrappers = _page_wrappers(blocks)
+    placed = [(text, _surroundings(path, wrappers), words, links) for text, path, words, links in blocks]
+    if any(b[1] == "main" for b in placed):
+        placed = [(b[0], "outside" if b[1] == "plain" else b[1], *b[2:]) for b in placed]
+    return placed
 
 
 def block_features(blocks: list[tuple[str, int, int]]) -> list[list[float]]:
