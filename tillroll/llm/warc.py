@@ -9,6 +9,8 @@ follows each record's Content-Length.
 from __future__ import annotations
 
 import base64
+import gzip
+import io
 import re
 from collections.abc import Iterator
 
@@ -75,12 +77,15 @@ def _record_id(capture_id: Column, digest: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
-def write_archives(captures: DataFrame, path: str, date: str, compression: str = "gzip") -> None:
+def write_archives(
+    captures: DataFrame, path: str, date: str, compression: str = "gzip", records_per_archive: int = 20_000
+) -> None:
     """Write one record per capture with fresh headers; equal payloads are stored once.
 
     ``captures`` has ``capture_id``, ``url`` and ``html``.  A null html counts as
     empty, a null url or id leaves its header out, and line breaks in a url are
-    removed.  Each partition becomes one archive below the new folder ``path``.
+    removed.  Each partition becomes one archive below the new folder ``path``, or
+    several of at most ``records_per_archive`` records.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = captures.select("capture_id", "url", html.alias("html")).withColumn(
@@ -114,7 +119,8 @@ def write_archives(captures: DataFrame, path: str, date: str, compression: str =
         header("Content-Length", F.octet_length(body).cast("string")),
     )
     record = F.concat(head, F.lit("\r\n\r\n"), body).alias("value")
-    resolved.select(record).write.option("lineSep", _RECORD_END).option("compression", compression).text(path)
+    archives = resolved.select(record).write.option("maxRecordsPerFile", records_per_archive)
+    archives.option("lineSep", _RECORD_END).option("compression", compression).text(path)
 
 
 _FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)")
@@ -150,7 +156,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records below ``path``, one row each, in the columns of ``RECORD_SCHEMA``.
 
     An archive is parsed in the task that reads it, so archives should stay
-    within a few hundred megabytes; the writer makes one per partition.
+    within a few hundred megabytes; the writer limits their records.
     """
     schema = pa.schema(
         [(n, pa.int64() if n == "capture_id" else pa.binary() if n == "payload" else pa.string())
@@ -158,13 +164,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zlib
-
         for batch in batches:
             for content in batch.column(0):
                 data = content.as_buffer()
                 if data[:2] == b"\x1f\x8b":
-                    data = zlib.decompress(data, 31)
+                    # Archives usually hold one gzip member per record.
+                    data = gzip.GzipFile(fileobj=io.BytesIO(data)).read()
                 rows, size = [], 0
                 for record in parse_archive(data):
                     rows.append(record)
