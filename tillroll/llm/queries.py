@@ -123,9 +123,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repetition counts of every document and the verdict of the line rules."""
+    """Repetition counts of every document, whether the line rules keep it, and a digest of its text without common lines."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return line_rules.apply_quality_rules(docs).drop("text", "source", "own_text")
+    judged = line_rules.apply_quality_rules(docs).withColumn("own_text_sha256", F.sha2("own_text", 256))
+    return judged.drop("text", "source", "own_text")
 
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
