@@ -149,7 +149,8 @@ def apply_quality_rules(
         .withColumn("_counts", text_counts(F.col(text)))
         .withColumn("_digest", digest)
         .join(
-            stored(removed, "removed-lines"),
+            # Texts are shuffled at every size: the removed lines grow with the corpus.
+            stored(removed, "removed-lines").hint("merge"),
             (F.col("_digest") == F.col("_of")) & F.col(host).cast("string").eqNullSafe(F.col("_host")),
             "left",
         )
