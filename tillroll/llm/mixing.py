@@ -6,14 +6,17 @@ slot ceil(j/w).  Taking, slot by slot, the released block with the earliest
 deadline meets every deadline, so at any point a source is less than one
 block away from its share.
 
-The shares repeat after a period, so the order within one period is worked
-out once and every document finds its slot by arithmetic.  No document is
-dropped or repeated: when a source runs out, the others go on in proportion
-to their targets.
+The order is worked out in periods, side by side.  How many blocks of each
+source come before a period follows from the exact shares alone: the whole
+blocks due by then, and one more for those with the largest remainders.  So
+rounding never adds up, however long the mix.  No document is dropped or
+repeated: when a source runs out, the others go on in proportion to their
+targets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,14 +25,21 @@ from pyspark.sql import functions as F
 _ROWS_PER_GROUP = 256  # rows one window partition numbers
 _GROUPS_PER_SPAN = 1024
 
-_PHASE = "struct<first_block: bigint, first_slot: bigint, period: int, quota: int, slots: array<int>>"
+_LEAST_SHARE = 1e-4  # of a source in the mix; rarer ones come this often
+_NEAR = 1e-6  # what counts as a whole number of blocks or slots
 
+_STRETCH = (
+    "first_slot bigint, slots bigint, period bigint, nos array<int>, shares array<double>, "
+    "firsts array<bigint>, ends array<bigint>"
+)
 
-def _numbered(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Number the rows of each source from 0 in ``_row``, in a fixed shuffled order.
+
+def _numbered(docs: DataFrame, sources: DataFrame, places: DataFrame, block_rows: int) -> DataFrame:
+    """Number the rows of each source in a fixed shuffled order and give each the place of its block.
 
     A source of any size is spread over small groups by hash; group sizes are
-    summed in two steps, so no task sees a whole source.
+    summed in two steps, so no task sees a whole source.  ``places`` has a row
+    per block; a group's few blocks travel with its offset.
     """
     mix = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
     rows = (
@@ -51,80 +61,119 @@ def _numbered(docs: DataFrame, sources: DataFrame) -> DataFrame:
         .select(
             "_no",
             "_group",
+            "_size",
             (F.coalesce("_groups_before", F.lit(0)) + F.coalesce("_spans_before", F.lit(0))).alias("_before"),
         )
     )
+    first, last = (F.floor(n / block_rows) for n in (F.col("_before"), F.col("_before") + F.col("_size") - 1))
+    offsets = (
+        offsets.select("_no", "_group", "_before", F.explode(F.sequence(first, last)).alias("block"))
+        .join(places, ["_no", "block"])
+        .groupBy("_no", "_group", "_before")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "release", "deadline", "slot"))).alias("_places"))
+    )
     place = F.row_number().over(Window.partitionBy("_no", "_group").orderBy("_mix"))
+    row = F.col("_before") + F.col("_place") - 1
+    nth = F.floor(row / block_rows) - first
     return (
         rows.withColumn("_place", place)
         .join(offsets, ["_no", "_group"])
-        .withColumn("_row", F.col("_before") + F.col("_place") - 1)
-        .drop("_mix", "_group", "_rows", "_source", "_before", "_place")
+        .withColumn("_at", F.element_at("_places", nth.cast("int") + 1))
+        .withColumn("place_in_block", (row % block_rows).cast("int"))
+        .select(*docs.columns, "_at.*", "place_in_block")
     )
 
 
-def _quotas(shares: dict[int, float], slots: int, least: int) -> dict[int, int]:
-    """Whole blocks for so many slots by largest remainder."""
-    exact = {i: share * slots for i, share in shares.items()}
-    quotas = {i: max(least, int(x)) for i, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda i: (quotas[i] - exact[i], i))
-    for i in by_remainder[: max(0, slots - sum(quotas.values()))]:
-        quotas[i] += 1
-    return quotas
+def _blocks_at_end(slots: int, shares: list[float], left: list[int]) -> list[int]:
+    """Blocks of each source in a stretch of so many slots, at most those left."""
+    exact = [share * slots for share in shares]
+    counts = [min(n, math.floor(x + _NEAR)) for x, n in zip(exact, left)]
+    behind = [i for i, n in enumerate(left) if counts[i] < n]
+    behind.sort(key=lambda i: (counts[i] - exact[i], i))
+    for i in behind[: max(0, slots - sum(counts))]:
+        counts[i] += 1
+    return counts
 
 
-def _phases(blocks: dict[int, int], weights: dict[int, float], period: int) -> list[tuple]:
-    """Stretches of equal quotas: (first slot, quotas, first block per source).
+def _stretches(blocks: dict[int, int], weights: dict[int, float], period: int) -> list[tuple]:
+    """Stretches of equal shares, each ending when a source runs out; at most one for each source."""
+    left, slot, found = dict(blocks), 0, []
+    while left := {i: n for i, n in left.items() if n}:
+        total = sum(weights[i] for i in left)
+        shares = [max(weights[i] / total, _LEAST_SHARE) for i in left]
+        shares = [share / sum(shares) for share in shares]
+        slots = math.ceil(min(n / share for n, share in zip(left.values(), shares)) - _NEAR)
+        ends = _blocks_at_end(slots, shares, list(left.values()))
+        # Within a period every source has a block due.
+        least = max(period, math.ceil(1 / min(shares)))
+        found.append((slot, slots, least, list(left), shares, [blocks[i] - n for i, n in left.items()], ends))
+        slot += sum(ends)
+        left = {i: n - taken for (i, n), taken in zip(left.items(), ends)}
+    return found
 
-    Whole periods run while every source can fill its quota, then a shorter one
-    ends with the last block of the source that runs out first.  There are at
-    most two stretches for each source.
-    """
-    left, slot, phases = dict(blocks), 0, []
-    while any(left.values()):
-        total = sum(weights[i] for i, n in left.items() if n)
-        shares = {i: weights[i] / total for i, n in left.items() if n}
-        first_out = min(shares, key=lambda i: left[i] / shares[i])
-        quotas = _quotas(shares, period, 1)
-        times = min(left[i] // q for i, q in quotas.items())
-        if not times:
-            quotas = _quotas(shares, int(left[first_out] / shares[first_out]), 0)
-            quotas[first_out] = left[first_out]
-            quotas, times = {i: min(q, left[i]) for i, q in quotas.items() if q}, 1
-        phases.append((slot, quotas, {i: blocks[i] - left[i] for i in quotas}))
-        slot += times * sum(quotas.values())
-        for i, q in quotas.items():
-            left[i] -= times * q
-    return phases
-
-
-def _earliest_deadline_first(quotas: Column, period: Column) -> Column:
-    """The source position taken in each slot of one period, as array<int>."""
+
+def _release(n: Column, share: Column) -> Column:
+    return F.floor(n / share + _NEAR)
+
+
+def _deadline(n: Column, share: Column) -> Column:
+    return F.ceil((n + 1) / share - _NEAR)
+
+
+def _blocks_before(slot: Column) -> Column:
+    """Blocks of each source before a period's first slot, by largest remainder."""
+    whole = F.transform("shares", lambda share: F.floor(share * slot + _NEAR))
+    remainders = F.transform(
+        "shares", lambda share, i: F.struct(F.floor(share * slot + _NEAR) - share * slot, i.alias("at"))
+    )
+    missing = slot - F.aggregate(whole, F.lit(0).cast("bigint"), lambda n, x: n + x)
+    ahead = F.transform(F.slice(F.sort_array(remainders), 1, missing.cast("int")), lambda r: r["at"])
+    return F.transform(whole, lambda n, i: n + F.when(F.array_contains(ahead, i), 1).otherwise(0))
+
+
+def _earliest_deadline_first() -> Column:
+    """The source position and block number taken in each slot of a period."""
 
     def take(state: Column, slot: Column) -> Column:
-        # Released blocks only; (deadline, position) orders them.
-        next_blocks = F.zip_with(
-            quotas,
-            state["done"],
-            lambda q, n: F.when(
-                (n < q) & (F.floor(n * period / q) <= slot), F.ceil((n + 1) * period / q)
-            ),
-        )
-        released = F.filter(
-            F.transform(next_blocks, lambda d, i: F.struct(d.alias("deadline"), i.alias("at"))),
-            lambda b: b["deadline"].isNotNull(),
-        )
-        at = F.array_min(released)["at"]
+        def next_block(share: Column, i: Column) -> Column:
+            n = state["done"][i]
+            waits = (_release(n, share) > slot).alias("waits")
+            return F.when(n < F.col("until")[i], F.struct(waits, _deadline(n, share).alias("deadline"), i.alias("at")))
+
+        # Released blocks come first; (deadline, position) orders them.
+        at = F.array_min(F.transform("shares", next_block))["at"]
         return F.struct(
             F.transform(state["done"], lambda n, i: n + F.when(i == at, 1).otherwise(0)).alias("done"),
-            F.concat(state["taken"], F.array(at)).alias("taken"),
+            F.concat(state["taken"], F.array(F.struct(at.alias("at"), state["done"][at].alias("n")))).alias("taken"),
         )
 
-    start = F.struct(
-        F.transform(quotas, lambda q: F.lit(0)).alias("done"),
-        F.expr("cast(array() as array<int>)").alias("taken"),
+    start = F.struct(F.col("done"), F.expr("cast(array() as array<struct<at: int, n: bigint>>)").alias("taken"))
+    return F.aggregate(F.sequence("from", F.col("to") - 1), start, take, lambda s: s["taken"])
+
+
+def _block_places(stretches: DataFrame) -> DataFrame:
+    """Slot, release and deadline of every block (``_no``, ``block``); periods are worked out side by side."""
+    periods = F.greatest(F.lit(1), F.floor(F.col("slots") / F.col("period")))
+    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = F.aggregate("ends", F.lit(0).cast("bigint"), lambda n, x: n + x)
+    last = F.col("k") == periods - 1
+    share, n = F.col("shares")[F.col("taken.at")], F.col("taken.n")
+    return (
+        stretches.withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), periods - 1)))
+        .repartition(tasks, "first_slot", "k")
+        .withColumn("from", F.col("k") * F.col("period"))
+        .withColumn("to", F.when(last, total).otherwise(F.col("from") + F.col("period")))
+        .withColumn("done", _blocks_before(F.col("from")))
+        .withColumn("until", F.when(last, F.col("ends")).otherwise(_blocks_before(F.col("to"))))
+        .select("*", F.posexplode(_earliest_deadline_first()).alias("nth", "taken"))
+        .select(
+            F.col("nos")[F.col("taken.at")].alias("_no"),
+            (F.col("firsts")[F.col("taken.at")] + n).alias("block"),
+            (F.col("first_slot") + _release(n, share)).alias("release"),
+            (F.col("first_slot") + _deadline(n, share)).alias("deadline"),
+            (F.col("first_slot") + F.col("from") + F.col("nth")).alias("slot"),
+        )
     )
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, take, lambda s: s["taken"])
 
 
 def mix_sources(
@@ -140,7 +189,8 @@ def mix_sources(
     target share of each source (any positive scale; sources it leaves out
     share the smallest weight named).  Without it a source's target grows with
     its number of documents to the power ``flatten``: 1 keeps the shares as
-    they are, 0 makes them equal.  Shares are rounded to 1/``period``.
+    they are, 0 makes them equal.  A source's share is at least 1/10,000 while
+    it lasts.  ``period`` is the least number of slots worked out in one go.
 
     Adds ``block`` (from 0, within the source), ``release`` and ``deadline``
     (slots between which the block must come), ``slot`` (its place in the mix)
@@ -156,57 +206,12 @@ def mix_sources(
     least = min(named.values(), default=1.0)
     shares = {i: float(named.get(r["source"], least)) for i, r in enumerate(counts)}
     blocks = {i: -(-r["n"] // block_rows) for i, r in enumerate(counts)}
-    phases = _phases(blocks, shares, max(period, len(counts)))
-
-    rows = [
-        (slot, sum(quotas.values()), list(quotas.values()), list(quotas), [first[i] for i in quotas])
-        for slot, quotas, first in phases
-    ]
-    plan = spark.createDataFrame(
-        rows, "first_slot bigint, period int, quotas array<int>, nos array<int>, firsts array<bigint>"
-    )
-    taken = plan.withColumn("taken", _earliest_deadline_first(F.col("quotas"), F.col("period")))
-    per_source = (
-        taken.select("*", F.posexplode("nos").alias("at", "_no"))
-        .select(
-            "_no",
-            F.struct(
-                F.element_at("firsts", F.col("at") + 1).alias("first_block"),
-                "first_slot",
-                "period",
-                F.element_at("quotas", F.col("at") + 1).alias("quota"),
-                F.filter(
-                    F.transform("taken", lambda t, s: F.when(t == F.col("at"), s)),
-                    lambda s: s.isNotNull(),
-                ).alias("slots"),
-            ).alias("phase"),
-        )
-        .groupBy("_no")
-        .agg(F.sort_array(F.collect_list("phase")).cast(f"array<{_PHASE}>").alias("_phases"))
-    )
+    places = _block_places(spark.createDataFrame(_stretches(blocks, shares, period), _STRETCH))
     sources = spark.createDataFrame(
         [(i, r["source"], r["n"]) for i, r in enumerate(counts)],
         f"_no int, _source {docs.schema['source'].dataType.simpleString()}, _rows bigint",
     )
-    block = F.floor(F.col("_row") / block_rows)
-    phase = F.col("_phase")
-    done = F.col("block") - phase["first_block"]
-    start = phase["first_slot"] + F.floor(done / phase["quota"]) * phase["period"]
-    nth = (done % phase["quota"]).cast("int")
-    return (
-        _numbered(docs, sources)
-        .join(F.broadcast(per_source), "_no")
-        .withColumn("block", block)
-        .withColumn(
-            "_phase",
-            F.element_at(F.filter("_phases", lambda p: p["first_block"] <= F.col("block")), -1),
-        )
-        .withColumn("release", start + F.floor(nth * phase["period"] / phase["quota"]))
-        .withColumn("deadline", start + F.ceil((nth + 1) * phase["period"] / phase["quota"]))
-        .withColumn("slot", start + F.element_at(phase["slots"], nth + 1))
-        .withColumn("place_in_block", (F.col("_row") % block_rows).cast("int"))
-        .drop("_no", "_row", "_phases", "_phase")
-    )
+    return _numbered(docs, sources, places, block_rows)
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:
