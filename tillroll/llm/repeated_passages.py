@@ -4,26 +4,29 @@ Every window of 200 bytes is filed under the least hash of the 32-byte
 strings in it.  Equal windows share that value wherever they stand, so a
 window needs comparing only with those filed under the same one, and
 values that occur once rule out most of a corpus before any text moves.
-Neighbouring windows mostly share their value too and travel as one piece.
-Where a value has very many pieces, as when countless texts share a passage,
-the hashes of its windows are counted instead, so no task needs all of them.
+Neighbouring windows mostly share their value too and form one piece.
+
+A piece that occurs twice is repeated as a whole.  Of all equal pieces one is
+kept for the comparison with different pieces of its value: runs of pieces hash
+and sort their windows, all runs are cut at the same bounds, and the parts
+between two bounds are merged in one task.  However many texts share a passage,
+its windows reach that task once a run.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import stored
 
 _SHORT = 32
-_PIECES_PER_BLOCK = 10_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,11 +48,15 @@ def _hashes(data: bytes, length: int) -> np.ndarray:
 def filed_under(data: bytes, length: int) -> np.ndarray:
     """Value of each piece of a text; values whose short string occurs again in the text come twice."""
     values = pieces(data, length)[0]
+    return np.concatenate([values, values[_again(data, values)]])
+
+
+def _again(data: bytes, values: np.ndarray) -> np.ndarray:
+    """Whether the short string behind each value occurs more than once in the text."""
     if not len(values):
-        return values
+        return np.empty(0, bool)
     short = np.sort(_hashes(data, _SHORT).view(np.int64))
-    again = values[np.isin(values, short[1:][short[1:] == short[:-1]])]
-    return np.concatenate([values, again])
+    return np.isin(values, short[1:][short[1:] == short[:-1]])
 
 
 def pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,69 +72,85 @@ def pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return least[first].view(np.int64), first, np.append(first[1:], len(least)) - 1
 
 
-def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece of text, which of its windows occur in another place of any piece."""
-    hashes = [_hashes(t, length) for t in texts]
-    _, numbers, uses = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    return np.split(uses[numbers] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-
-
-def windows_filed_under(data: bytes, length: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Value, hash and start of every window filed under one of ``values``."""
-    value, first, last = pieces(data, length)
-    of_window = np.repeat(value, last - first + 1)
-    starts = np.flatnonzero(np.isin(of_window, values))
-    return of_window[starts], _hashes(data, length).view(np.int64)[starts], starts
-
-
-def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Maximal runs of bytes covered by windows at sorted ``starts``."""
-    breaks = np.flatnonzero(np.diff(starts) > length) + 1
-    return [(int(r[0]), int(r[-1]) + length) for r in np.split(starts, breaks) if len(r)]
-
-
-def _count_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated stretches (``text_hash``, ``start``, ``end``) among the windows filed under each text's ``common`` values."""
-
-    def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, body, common in zip(batch["text_hash"], batch["content"], batch["common"]):
-                value, window, start = windows_filed_under(body.encode(), length, common)
-                yield pd.DataFrame({"text_hash": name, "value": value, "window": window, "start": start})
-
-    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
-    def runs_of(starts: pa.Array) -> pa.Array:
-        rows = [_runs(np.sort(s.values.to_numpy()), length) for s in starts]
-        return pa.array(
-            [[{"start": a, "end": b} for a, b in runs] for runs in rows],
-            pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
-        )
-
-    windows = stored(
-        texts.select("text_hash", "content", "common").mapInPandas(
-            cut_windows, "text_hash bigint, value bigint, window bigint, start bigint"
-        ),
-        "common-windows",
+class Windows:
+    """All windows of some pieces, as sorted distinct hashes and the places they stand at."""
+
+    def __init__(self, bodies: list[bytes], length: int):
+        self.length, sizes = length, np.array([len(b) for b in bodies])
+        self.offsets = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(bodies)), sizes)
+        self.places = np.flatnonzero(owner[: len(owner) - length + 1] == owner[length - 1 :])
+        self.owners = owner[self.places]
+        hashes = _hashes(b"".join(bodies), length)[self.places]
+        self.hashes, self.numbers, self.uses = np.unique(hashes, return_inverse=True, return_counts=True)
+
+    def parts(self, ranges: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The hashes cut at the bounds of ``ranges`` equal ranges: numbers of those not empty, and their hashes."""
+        of_hash = ((self.hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        numbers, first = np.unique(of_hash, return_index=True)
+        return numbers.astype(np.int64), np.split(self.hashes, first[1:])
+
+    def stretches(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece, start and end of each run of bytes under windows whose hash is marked in ``repeated``."""
+        hit = repeated[self.numbers]
+        places, owners = self.places[hit], self.owners[hit]
+        if not len(places):
+            return places, places, places
+        new = np.flatnonzero((np.diff(places) > self.length) | (np.diff(owners) > 0)) + 1
+        first, last = np.append(0, new), np.append(new, len(places)) - 1
+        piece = owners[first]
+        return piece, places[first] - self.offsets[piece], places[last] + self.length - self.offsets[piece]
+
+
+def _compare_pieces(bodies: DataFrame, n_bytes: int, length: int, run_bytes: int) -> DataFrame:
+    """Stretches (``text_hash``, ``start``, ``end``) of ``bodies`` under windows that occur twice in them."""
+    ranges = 1 + n_bytes // run_bytes
+    run = F.pmod(F.xxhash64("text_hash", "start"), F.lit(ranges))
+    bodies = stored(bodies.withColumn("run", run), "compared-pieces")
+
+    def cut_run(group: pd.DataFrame) -> pd.DataFrame:
+        numbers, hashes = Windows(group["body"].tolist(), length).parts(ranges)
+        return pd.DataFrame({"part": numbers, "run": group["run"].iloc[0], "hashes": [h.tobytes() for h in hashes]})
+
+    def merge_part(group: pd.DataFrame) -> pd.DataFrame:
+        runs = [np.frombuffer(h, np.uint64) for h in group["hashes"]]
+        _, numbers, uses = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+        marks = np.split(uses[numbers] > 1, np.cumsum([len(r) for r in runs])[:-1])
+        return pd.DataFrame({"part": group["part"], "run": group["run"], "marks": [np.packbits(m).tobytes() for m in marks]})
+
+    def mark_run(group: pd.DataFrame, merged: pd.DataFrame) -> pd.DataFrame:
+        windows = Windows(group["body"].tolist(), length)
+        marks = dict(zip(merged["part"], merged["marks"]))
+        elsewhere = [
+            np.unpackbits(np.frombuffer(marks[number], np.uint8), count=len(hashes)).astype(bool)
+            for number, hashes in zip(*windows.parts(ranges))
+        ]
+        piece, start, end = windows.stretches(np.concatenate(elsewhere) | (windows.uses > 1))
+        at = group["start"].to_numpy()[piece]
+        return pd.DataFrame({"text_hash": group["text_hash"].to_numpy()[piece], "start": at + start, "end": at + end})
+
+    merged = (
+        bodies.groupBy("run")
+        .applyInPandas(cut_run, "part bigint, run bigint, hashes binary")
+        .groupBy("part")
+        .applyInPandas(merge_part, "part bigint, run bigint, marks binary")
     )
-    repeated = windows.groupBy("value", "window").count().where("count > 1").select("value", "window")
     return (
-        windows.join(stored(repeated, "repeated-windows").hint("merge"), ["value", "window"])
-        .groupBy("text_hash")
-        .agg(F.collect_list("start").alias("starts"))
-        .select("text_hash", F.explode(runs_of("starts")).alias("run"))
-        .select("text_hash", "run.start", "run.end")
+        bodies.groupBy("run")
+        .cogroup(stored(merged, "merged-windows").groupBy("run"))
+        .applyInPandas(mark_run, "text_hash bigint, start bigint, end bigint")
     )
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, group_pieces: int = 1000) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, run_bytes: int = 4_000_000) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts elsewhere.
 
     Strings are judged on the input, the same document included, and may
     overlap; they never cross documents.  Null text counts as empty.  Adds
     ``removed`` (array of start and end, in UTF-8 bytes) and ``kept`` (the other
     bytes), replacing columns with these names.  Texts with exact copies are
-    removed whole, so only one of them is compared with the rest.  Of values with
-    more than ``group_pieces`` pieces the windows are counted one by one.
+    removed whole, so only one of them is compared with the rest.  A task
+    compares about ``run_bytes`` windows at a time.
     """
     content = F.coalesce(F.col(text), F.lit(""))
 
@@ -141,65 +164,71 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, group
         seen.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"), F.first("values").alias("values")), "texts"
     )
     values = seen.select("text_hash", F.explode("values").alias("value"))
-    shared = stored(
-        values.groupBy("value").count().where("count > 1").select("value", (F.col("count") > group_pieces).alias("many")),
-        "shared-values",
-    )
+    shared = stored(values.groupBy("value").count().where("count > 1").select("value"), "shared-values")
     wanted = stored(
-        values.join(shared.hint("merge"), "value")
-        .groupBy("text_hash")
-        .agg(
-            F.collect_set(F.when(~F.col("many"), F.col("value"))).alias("wanted"),
-            F.collect_set(F.when(F.col("many"), F.col("value"))).alias("common"),
-        ),
+        values.join(shared.hint("merge"), "value").groupBy("text_hash").agg(F.collect_set("value").alias("wanted")),
         "wanted-values",
     )
 
-    # Pieces with equal windows share a value and thereby a block.
-    blocks = 1 + (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) // _PIECES_PER_BLOCK
-
-    def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def name_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            values, names, starts, bodies = [], [], [], []
             for name, body, wanted_values in zip(batch["text_hash"], batch["content"], batch["wanted"]):
                 data = body.encode()
                 value, first, last = pieces(data, length)
-                at = np.flatnonzero(np.isin(value, wanted_values))
-                values.append(value[at])
-                names.append(np.full(len(at), name))
-                starts.append(first[at])
-                bodies += [data[a : b + length] for a, b in zip(first[at].tolist(), last[at].tolist())]
-            if bodies:
+                at = np.isin(value, wanted_values)
+                value, first, end = value[at], first[at], last[at] + length
+                names = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())]
                 yield pd.DataFrame(
                     {
-                        "block": np.concatenate(values) % blocks,
-                        "text_hash": np.concatenate(names),
-                        "start": np.concatenate(starts),
-                        "piece": bodies,
+                        "text_hash": name,
+                        "start": first,
+                        "end": end,
+                        "value": value,
+                        "piece": np.array(names, np.uint64).view(np.int64),
+                        "again": _again(data, value),
                     }
                 )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_windows(group["piece"].tolist(), length)
-        rows = [
-            (name, start + a, start + b)
-            for name, start, hit in zip(group["text_hash"], group["start"], found)
-            for a, b in _runs(np.flatnonzero(hit), length)
-        ]
-        return pd.DataFrame(rows, columns=["text_hash", "start", "end"])
-
-    def texts_with(kind: str) -> DataFrame:
-        some = wanted.where(F.size(kind) > 0)
-        return named.join(some.hint("merge"), "text_hash").dropDuplicates(["text_hash"])
+    named_pieces = stored(
+        named.join(wanted.hint("merge"), "text_hash")
+        .select("text_hash", "content", "wanted")
+        .mapInPandas(name_pieces, "text_hash bigint, start bigint, end bigint, value bigint, piece bigint, again boolean")
+        .dropDuplicates(["text_hash", "start"]),
+        "named-pieces",
+    )
+    kinds = stored(
+        named_pieces.groupBy("value", "piece").agg(
+            F.count(F.lit(1)).alias("places"),
+            F.min(F.struct("text_hash", "start", "end")).alias("one"),
+            F.max("again").alias("again"),
+        ),
+        "kinds-of-pieces",
+    )
+    whole = named_pieces.join(kinds.where("places > 1").select("value", "piece").hint("merge"), ["value", "piece"])
+    mixed = kinds.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again")
+    compared = stored(
+        kinds.select("value", "one.*")
+        .join(mixed.select("value").hint("merge"), "value")
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans")),
+        "pieces-to-compare",
+    )
+    n_bytes = compared.agg(F.sum(F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]))).first()[0]
 
-    found = (
-        texts_with("wanted")
-        .mapInPandas(cut_pieces, "block bigint, text_hash bigint, start bigint, piece binary")
-        .groupBy("block")
-        .applyInPandas(compare, "text_hash bigint, start bigint, end bigint")
+    def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, body, spans in zip(batch["text_hash"], batch["content"], batch["spans"]):
+                data = body.encode()
+                cut = [(name, s["start"], data[s["start"] : s["end"]]) for s in spans]
+                yield pd.DataFrame(cut, columns=["text_hash", "start", "body"])
+
+    bodies = (
+        named.join(compared.hint("merge"), "text_hash")
+        .select("text_hash", "content", "spans")
+        .mapInPandas(cut_pieces, "text_hash bigint, start bigint, body binary")
+        .dropDuplicates(["text_hash", "start"])
     )
-    if not shared.where("many").isEmpty():
-        found = found.unionByName(_count_windows(texts_with("common"), length))
+    found = whole.select("text_hash", "start", "end").unionByName(_compare_pieces(bodies, n_bytes or 0, length, run_bytes))
     cut = found.groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_found"))
     copied = seen.where("copies > 1").select(F.col("text_hash").alias("_copied"))
     marks = cut.join(copied, F.col("text_hash") == F.col("_copied"), "full").select(
