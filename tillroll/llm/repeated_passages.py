@@ -47,29 +47,25 @@ def _hashes(data: bytes, length: int) -> np.ndarray:
 
 def filed_under(data: bytes, length: int) -> np.ndarray:
     """Value of each piece of a text; values whose short string occurs again in the text come twice."""
-    values = pieces(data, length)[0]
-    return np.concatenate([values, values[_again(data, values)]])
+    values, _, _, again = pieces(data, length)
+    return np.concatenate([values, values[again]])
 
 
-def _again(data: bytes, values: np.ndarray) -> np.ndarray:
-    """Whether the short string behind each value occurs more than once in the text."""
-    if not len(values):
-        return np.empty(0, bool)
-    short = np.sort(_hashes(data, _SHORT).view(np.int64))
-    return np.isin(values, short[1:][short[1:] == short[:-1]])
-
-
-def pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Value, first and last window of each run of windows filed under one value."""
+def pieces(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Value, first and last window of each run of windows filed under one value, and whether its short string recurs."""
     if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    least, size, width = _hashes(data, _SHORT), 1, length - _SHORT + 1
+        none = np.empty(0, np.int64)
+        return none, none, none, np.empty(0, bool)
+    short = _hashes(data, _SHORT)
+    least, size, width = short, 1, length - _SHORT + 1
     while size < width:
         step = min(size, width - size)
         least = np.minimum(least[:-step], least[step:])
         size += step
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[first].view(np.int64), first, np.append(first[1:], len(least)) - 1
+    values, short = least[first], np.sort(short)
+    again = np.isin(values, short[1:][short[1:] == short[:-1]])
+    return values.view(np.int64), first, np.append(first[1:], len(least)) - 1, again
 
 
 class Windows:
@@ -172,20 +168,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, run_b
 
     def name_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, body, wanted_values in zip(batch["text_hash"], batch["content"], batch["wanted"]):
+            found, names = [], []
+            for body, wanted_values in zip(batch["content"], batch["wanted"]):
                 data = body.encode()
-                value, first, last = pieces(data, length)
+                value, first, last, again = pieces(data, length)
                 at = np.isin(value, wanted_values)
-                value, first, end = value[at], first[at], last[at] + length
-                names = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), end.tolist())]
+                found.append((first[at], last[at] + length, value[at], again[at]))
+                names += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(found[-1][0].tolist(), found[-1][1].tolist())]
+            if names:
+                start, end, value, again = (np.concatenate(column) for column in zip(*found))
                 yield pd.DataFrame(
                     {
-                        "text_hash": name,
-                        "start": first,
+                        "text_hash": np.repeat(batch["text_hash"].to_numpy(), [len(f[0]) for f in found]),
+                        "start": start,
                         "end": end,
                         "value": value,
                         "piece": np.array(names, np.uint64).view(np.int64),
-                        "again": _again(data, value),
+                        "again": again,
                     }
                 )
 
@@ -217,10 +216,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200, run_b
 
     def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            cut = []
             for name, body, spans in zip(batch["text_hash"], batch["content"], batch["spans"]):
                 data = body.encode()
-                cut = [(name, s["start"], data[s["start"] : s["end"]]) for s in spans]
-                yield pd.DataFrame(cut, columns=["text_hash", "start", "body"])
+                cut += [(name, s["start"], data[s["start"] : s["end"]]) for s in spans]
+            yield pd.DataFrame(cut, columns=["text_hash", "start", "body"])
 
     bodies = (
         named.join(compared.hint("merge"), "text_hash")
