@@ -96,3 +96,16 @@ def test_sweep_reports_every_count_with_few_distinct_points(spark):
     found = seg.cluster_count_sweep(scaled, (2, 3)).collect()
     assert [(r["k"], r["smallest_cluster"], r["largest_cluster"]) for r in found] == [(2, 2, 3), (3, 2, 3)]
     assert seg.cluster_count_sweep(scaled.where("false"), (2, 3)).count() == 0
+
+
+def test_points_are_spread_by_their_number(spark):
+    scaled = spark.range(1000).selectExpr(
+        "cast(id as string) as customer_id", "id / 1000 as z_recency", "id % 7 / 7 as z_frequency", "id % 3 / 3 as z_monetary"
+    )
+    points = seg.feature_points(scaled)
+    try:
+        # Every pass of a fit starts tasks for each partition, empty or not.
+        assert points.rdd.getNumPartitions() == 1
+        assert points.count() == 1000
+    finally:
+        points.unpersist()
