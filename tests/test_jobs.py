@@ -127,3 +127,10 @@ def test_hand_written_csv_end_to_end(spark):
     _, itemsets, mined = basket_ops.mine_rules(lines, 50, 5000, 42, 0.02, 0.3)
     assert itemsets.count() == 3 and mined.count() == 2
     assert {tuple(r["items"]) for r in baskets.collect()} == {("CAFÉ SIGN", "RED MUG ")}
+
+
+def test_tables_are_compared_as_multisets(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
+    assert jobs.same_multiset(rows, rows.orderBy("b"))
+    assert not jobs.same_multiset(rows, rows.distinct())
+    assert not jobs.same_multiset(rows.limit(0), rows)
