@@ -220,3 +220,28 @@ def test_predictions_use_earlier_purchases_only(spark):
     # Nobody to learn from: everybody gets the same chance.
     alone = propensity.predict_purchases(spark.createDataFrame([("1", start - dt.timedelta(days=2), "a")], schema), start, 30)
     assert alone.first().probability == 0.5
+
+
+def test_only_days_with_several_values_are_sorted(spark, monkeypatch):
+    from tillroll.operators import dimension_history as versions
+
+    sorted_lines = []
+    runs = versions._runs
+
+    def counted(rows, within):
+        if "_day" in within:
+            sorted_lines.append(rows.count())
+        return runs(rows, within)
+
+    monkeypatch.setattr(versions, "_runs", counted)
+    # Made-up sales: customer 1 changes country and back within the second day; one product has no code.
+    sales = [(1, "1", 8, "UK"), (2, "1", 9, "UK"), (3, "1", 33, "UK"), (4, "1", 34, "EIRE"), (5, "1", 35, "UK"), (6, "1", 60, "UK")]
+    clean = spark.createDataFrame(sales, "line_id bigint, customer_id string, hour int, country string").selectExpr(
+        "line_id", "customer_id", "country", "cast(null as string) as stock_code", "'MUG' as description",
+        "timestamp_ntz'2011-03-01 00:00:00' + make_dt_interval(0, hour) as invoice_date",
+    )
+    found = versions.dimension_history(clean).orderBy("dimension", "version").collect()
+    assert [(r["dimension"], r["id"], r["version"], r["value"], r["lines"]) for r in found] == [
+        ("customer", "1", 1, "UK", 3), ("customer", "1", 2, "EIRE", 1), ("customer", "1", 3, "UK", 2), ("product", None, 1, "MUG", 6),
+    ]
+    assert sorted_lines == [3]
