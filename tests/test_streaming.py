@@ -131,3 +131,14 @@ def test_first_seen_ranges_across_chunks_match_brute_force(spark):
         else:
             expected.append((f, n, n))
     assert got == sorted([*expected, ("c", None, None)], key=lambda r: (r[0], -1 if r[1] is None else r[1]))
+
+
+def test_wide_rows_of_a_batch_are_not_cached(spark, sf_small, monkeypatch):
+    def refuse(self, *level):
+        raise AssertionError("a batch can be larger than the executors' memory")
+
+    rows = read_invoice_lines(spark, os.path.join(sf_small, "invoice_lines.parquet"))
+    monkeypatch.setattr(type(rows), "persist", refuse)
+    layout = ingest.IngestLayout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ingest.process_batch(rows, 0, layout)
+    assert _same(ingest.ingested_clean_lines(spark, layout), cleaning.clean_invoice_lines(rows))
