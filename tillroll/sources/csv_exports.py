@@ -44,10 +44,13 @@ def read_export_files(spark: SparkSession, paths: Sequence[str], encoding: str =
     )
     # Stored once, so the text is parsed once and row numbers stay as they are.
     rows = store_once(rows, "export-rows")
-    headers = rows.groupBy("_path").agg(
-        F.min("_row").alias("_header_row"), F.min_by("_cells", "_row").alias("_header")
+    # Only numbers are grouped: taking the cells along would sort all rows of a task.
+    first = rows.groupBy("_path").agg(F.min("_row").alias("_row"))
+    names = F.transform("_cells", lambda name: F.trim(F.ltrim(name, F.lit("﻿"))))
+    headers = store_once(
+        rows.join(F.broadcast(first), ["_path", "_row"]).select("_path", F.col("_row").alias("_header_row"), names.alias("_header")),
+        "export-headers",
     )
-    headers = headers.withColumn("_header", F.transform("_header", lambda name: F.trim(F.ltrim(name, F.lit("﻿")))))
     named = [F.get("_cells", (F.array_position("_header", name) - 1).cast("int")).alias(name) for name in CSV_COLUMNS]
     return (
         rows.join(headers, "_path")
