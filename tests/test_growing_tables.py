@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators import reports
+from tillroll.operators import segmentation as seg
 from tillroll.operators.warehouse import Warehouse, fact_sales_line
 
 
@@ -45,3 +46,13 @@ def test_fact_shuffles_customers(spark, shop):
     fact = fact_sales_line(clean, shop.dim_customer, shop.dim_product)
     assert "ShuffledHashJoin" in _joins(fact)
     assert [(r["customer_key"], r["product_key"]) for r in fact.collect()] == [(2, 1)]
+
+
+def test_metrics_and_details_shuffle_customers_and_segments(spark, shop):
+    rfm = seg.rfm_metrics(shop)
+    assert _joins(rfm) == ["ShuffledHashJoin"]
+    requests = spark.createDataFrame([(1, "12"), (2, "12"), (3, "12.0"), (4, None)], "request_id long, customer_id string")
+    segments = rfm.selectExpr("*", "'Lost' AS segment_label")
+    detail = seg.customer_detail(requests, shop.dim_customer, segments)
+    assert set(_joins(detail)) == {"ShuffledHashJoin"}
+    assert sorted((r["request_id"], r["country"], r["monetary"]) for r in detail.collect()) == [(1, "Spain", 3), (2, "Spain", 3)]
