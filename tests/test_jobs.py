@@ -33,6 +33,17 @@ def test_load_twice_gives_identical_tables(spark, sf_small):
         assert sorted(map(tuple, read_table(spark, root, name).collect())) == sorted(map(tuple, rows))
 
 
+def test_checked_lines_are_stored_without_a_folder_for_each_status(spark, sf_small):
+    """Such folders would make every task sort its wide rows before it writes them."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = os.path.join(sf_small, "invoice_lines.parquet")
+    jobs.run_load(spark, lines, root)
+    assert not [name for name in os.listdir(f"{root}/lines") if name.startswith("status=")]
+    clean, rejected = jobs.stored_clean_lines(spark, root), jobs.stored_quarantine(spark, root)
+    assert _same(clean, clean_invoice_lines(spark.read.parquet(lines)))
+    assert rejected.count() == spark.read.parquet(lines).count() - clean.count()
+
+
 def test_roundtrip_reports_same(spark, sf_small):
     rows = jobs.warehouse_roundtrip(spark, sf_small).collect()
     assert len(rows) == 6 and all(r["same"] for r in rows)
