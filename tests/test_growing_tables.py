@@ -9,7 +9,7 @@ import pytest
 
 from tillroll.operators import reports
 from tillroll.operators import segmentation as seg
-from tillroll.operators.warehouse import Warehouse, fact_sales_line
+from tillroll.operators.warehouse import Warehouse, fact_sales_line, new_keyed_members
 
 
 def _joins(df) -> list[str]:
@@ -56,3 +56,12 @@ def test_metrics_and_details_shuffle_customers_and_segments(spark, shop):
     detail = seg.customer_detail(requests, shop.dim_customer, segments)
     assert set(_joins(detail)) == {"ShuffledHashJoin"}
     assert sorted((r["request_id"], r["country"], r["monetary"]) for r in detail.collect()) == [(1, "Spain", 3), (2, "Spain", 3)]
+
+
+def test_new_members_shuffle_the_known_ones(spark, shop):
+    clean = spark.createDataFrame(
+        [(7, "13", "Malta"), (5, "12", "Malta"), (6, "14", "Spain")], "line_id long, customer_id string, country string"
+    )
+    new = new_keyed_members(clean, shop.dim_customer, "customer_id", "country", "customer_key", 2)
+    assert "BroadcastHashJoin" not in _joins(new)
+    assert sorted(map(tuple, new.collect())) == [(3, "14", "Spain"), (4, "13", "Malta")]
